@@ -75,7 +75,7 @@ def parse_date_text(col) -> Column:
 
 def parse_date(col) -> Column:
     c = to_col(col)
-    return F.when(c.rlike(DATE_TEXT), F.try_to_date(c, F.lit("yyyy-M-d")))
+    return F.when(c.rlike(DATE_TEXT), F.try_to_date(c, "yyyy-M-d"))
 
 
 def day_span(start, end) -> Column:

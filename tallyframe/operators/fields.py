@@ -17,7 +17,7 @@ def int_field(line: Column, sep: str, index: int, on_error: str = "fail", what:
     """A 32-bit integer field, spaces around it ignored. ``on_error='fail'``
     stops the job on a missing or non-integer field; ``'null'`` gives NULL."""
     text = field(line, sep, index)
-    value = F.try_cast(F.trim(text), "int")
+    value = F.trim(text).try_cast("int")
     if on_error == "null":
         return value
     message = F.concat(F.lit(f"{what} is not a 32-bit integer in line: "), F.coalesce(line, F.lit("NULL")))

@@ -49,15 +49,24 @@ def with_position(df: DataFrame, order_by, pos_col: str = "pos",
     within each ``partition_by`` group when given (NULL keys form a group)."""
     groups = list(partition_by or [])
     staged = sorted_materialised(df, [F.col(g) for g in groups] + _order(order_by))
-    numbered = number_sorted(staged, pos_col)
+    return number_within_groups(number_sorted(staged, pos_col), groups, pos_col)
+
+
+def number_within_groups(numbered: DataFrame, groups: list[str], pos_col: str = "pos") -> DataFrame:
+    """Turn global positions of a frame sorted by ``groups`` first into
+    positions within each group."""
     if not groups:
         return numbered
-    starts = numbered.groupBy(*groups).agg(F.min(pos_col).alias("__start"))
-    cond = [numbered[g].eqNullSafe(starts[g]) for g in groups]
-    joined = numbered.join(starts, cond).select(
-        *[numbered[c] for c in numbered.columns if c != pos_col],
-        (numbered[pos_col] - starts["__start"] + F.lit(1)).alias(pos_col))
-    return joined
+    renamed = {g: f"__g{i}" for i, g in enumerate(groups)}
+    starts = numbered.groupBy(*[F.col(g).alias(renamed[g]) for g in groups]).agg(
+        F.min(pos_col).alias("__start"))
+    cond = None
+    for g in groups:
+        c = F.col(g).eqNullSafe(F.col(renamed[g]))
+        cond = c if cond is None else cond & c
+    joined = numbered.join(starts, cond).withColumn(
+        pos_col, F.col(pos_col) - F.col("__start") + F.lit(1))
+    return joined.drop("__start", *renamed.values())
 
 
 def top_k(df: DataFrame, order_by, k: int, rank_col: str = "rank") -> DataFrame:
