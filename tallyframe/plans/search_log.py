@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.text import tokenize_whitespace
 from tallyframe.functions.times import log_hour, parse_log_time
 from tallyframe.operators import relational as rel
-from tallyframe.operators.ranking import top_k_per_group, with_position
+from tallyframe.operators.ranking import limit_rows, top_k_per_group, with_position
 from tallyframe.operators.sketches import approx_distinct_by, approx_quantiles
 from tallyframe.operators.text import phrase_popularity as popular_phrases
 from tallyframe.operators.text import term_counts
@@ -104,7 +104,7 @@ def log_join_full(spark: SparkSession, base: str) -> DataFrame:
 
 def log_join_left_first10(spark: SparkSession, base: str) -> DataFrame:
     """Any ten rows of the left outer join."""
-    return rel.limit_rows(log_join_left(spark, base), 10)
+    return limit_rows(log_join_left(spark, base), 10)
 
 
 def log_cogroup(spark: SparkSession, base: str) -> DataFrame:
@@ -335,3 +335,27 @@ stats AS (SELECT hour, ngram, n, avg(n) OVER (PARTITION BY ngram) AS mean,
 SELECT hour, ngram, round((n - mean) / sd, 6) AS score, n, round(mean, 6) AS mean
 FROM stats WHERE sd > 0
 """
+
+
+def delimited_log_round_trip(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write the log as tab-separated text into a new folder and load it back
+    with the fields username, time, query. A field holding a tab or a line
+    break cannot be written as one field and fails the job."""
+    from tallyframe.session import fresh_dir
+    from tallyframe.sources.sinks import write_delimited
+    from tallyframe.sources.text import read_delimited
+
+    log = search_log(spark, base)
+    names = ["username", "time", "query"]
+    checked = log.select(*[
+        F.when(F.col(c).rlike("[\\t\\n\\r]"),
+               F.raise_error(F.concat(F.lit(f"{c} holds a tab or line break: "), F.col(c))))
+        .otherwise(F.col(c)).alias(c) for c in names])
+    out = out or fresh_dir(spark, "delimited_log_round_trip")
+    write_delimited(checked, out)
+    return read_delimited(spark, out, names)
+
+
+DELIMITED_LOG_ROUND_TRIP_SQL = """
+SELECT nullif(username, '') AS username, nullif(time, '') AS time, nullif(query, '') AS query FROM search_log
+"""
