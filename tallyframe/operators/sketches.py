@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 
 def approx_distinct_by(df: DataFrame, group_by: list[str], item: str, lg_k: int = 14,
-                       est_col: str = "est") -> DataFrame:
-    """Estimated distinct non-NULL ``item`` values per group."""
+                       est_col: str = "est", **extra) -> DataFrame:
+    """Estimated distinct non-NULL ``item`` values per group, plus any
+    ``name=aggregate`` columns computed in the same pass."""
     sketch = F.hll_sketch_agg(F.col(item), lg_k)
-    return (df.groupBy(*group_by).agg(sketch.alias("__sk"))
-            .select(*group_by, F.hll_sketch_estimate("__sk").cast("double").alias(est_col)))
+    extras = [agg.alias(name) for name, agg in extra.items()]
+    return (df.groupBy(*group_by).agg(sketch.alias("__sk"), *extras)
+            .select(*group_by, F.hll_sketch_estimate("__sk").cast("double").alias(est_col), *extra))
 
 
 def approx_distinct(df: DataFrame, item: str, lg_k: int = 16, est_col: str = "est") -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.functions.common import with_computed
 from tallyframe.functions.text import adjacent_pairs, is_blank, tokenize_space, tokenize_whitespace
 
 
@@ -74,11 +75,11 @@ def phrase_popularity(df: DataFrame, user_col: str, hour_col: str, text_col: str
     ``mean`` and the population deviation of ``n`` are taken over the hours in
     which the phrase occurs, and ``score = (n - mean) / sd``. Phrases whose
     deviation is zero are dropped."""
-    toks = tokenize_whitespace(F.lower(F.col(text_col)))
+    staged = with_computed(df.select(F.col(user_col), F.col(hour_col).alias("hour"), F.col(text_col)),
+                           __toks=tokenize_whitespace(F.lower(F.col(text_col))))
+    toks = F.col("__toks")
     phrases = F.array_union(F.array_distinct(toks), adjacent_pairs(toks))
-    per_user = (df.select(F.col(user_col), F.col(hour_col).alias("hour"),
-                          F.explode(phrases).alias("ngram"))
-                .distinct())
+    per_user = staged.select(F.col(user_col), "hour", F.explode(phrases).alias("ngram")).distinct()
     counts = per_user.groupBy("hour", "ngram").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("ngram")
     stats = (counts.withColumn("__mean", F.avg("n").over(w))

@@ -11,12 +11,12 @@ from tallyframe.operators.ranking import top_k
 from tallyframe.operators.sketches import approx_distinct
 from tallyframe.plans.jobs import new_run
 from tallyframe.sources.sinks import write_delimited
-from tallyframe.sources.tables import load_table
+from tallyframe.sources.tables import balanced, load_table
 from tallyframe.sources.text import read_delimited, read_lines
 
 
 def corpus_lines(spark: SparkSession, base: str) -> DataFrame:
-    return load_table(spark, base, "corpus_lines")
+    return balanced(load_table(spark, base, "corpus_lines"))
 
 
 def word_count_then_top_k(spark: SparkSession, base: str, k: int = 10) -> DataFrame:

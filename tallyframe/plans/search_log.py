@@ -15,7 +15,7 @@ from tallyframe.operators.ranking import limit_rows, top_k_per_group, with_posit
 from tallyframe.operators.sketches import approx_distinct_by, approx_quantiles
 from tallyframe.operators.text import phrase_popularity as popular_phrases
 from tallyframe.operators.text import term_counts
-from tallyframe.sources.tables import load_table
+from tallyframe.sources.tables import balanced, load_table
 
 USERNAME_TEXT = r"^[0-9A-F]{16}$"
 
@@ -148,7 +148,7 @@ def user_activity_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def query_term_counts(spark: SparkSession, base: str) -> DataFrame:
     """Occurrences of each query term and the distinct users using it."""
-    return term_counts(search_log(spark, base), "query", "username", "term")
+    return term_counts(balanced(search_log(spark, base)), "query", "username", "term")
 
 
 def top_queries_per_hour(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
@@ -176,7 +176,7 @@ def phrase_popularity(spark: SparkSession, base: str) -> DataFrame:
     """One- and two-word phrases unusually popular at some hour of the day."""
     log = (search_log(spark, base).where(F.col("username").isNotNull() & F.col("query").isNotNull())
            .withColumn("hour", log_hour("time")).where(F.col("hour").isNotNull()))
-    return popular_phrases(log, "username", "hour", "query")
+    return popular_phrases(balanced(log), "username", "hour", "query")
 
 
 def approx_distinct_users_per_query(spark: SparkSession, base: str) -> DataFrame:
@@ -190,9 +190,8 @@ def approx_distinct_users_per_hour(spark: SparkSession, base: str) -> DataFrame:
     log = (search_log(spark, base).where(F.col("username").isNotNull())
            .withColumn("hour_start", F.date_trunc("hour", parse_log_time("time")))
            .where(F.col("hour_start").isNotNull()))
-    est = approx_distinct_by(log, ["hour_start"], "username", lg_k=16, est_col="est_users")
-    rows = log.groupBy("hour_start").agg(F.count(F.lit(1)).alias("rows"))
-    return est.join(rows, "hour_start")
+    return approx_distinct_by(log, ["hour_start"], "username", lg_k=16, est_col="est_users",
+                              rows=F.count(F.lit(1)))
 
 
 def approx_user_search_quantiles(spark: SparkSession, base: str) -> DataFrame:

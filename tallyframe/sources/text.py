@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.json import fields_as_text, json_object_fields
+from tallyframe.functions.json import fields_as_text, with_fields
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -42,8 +42,8 @@ def json_records(lines: DataFrame, line_col: str = "line", keep: list[str] | Non
     ``record`` (map of keys to text); lines that are not exactly one JSON
     object are dropped."""
     keep = keep if keep is not None else [c for c in lines.columns if c != line_col]
-    parsed = lines.select(*keep, json_object_fields(F.col(line_col)).alias("fields"))
-    parsed = parsed.where(F.col("fields").isNotNull())
+    parsed = with_fields(lines.select(*keep, F.col(line_col).alias("__line")), "__line", "fields")
+    parsed = parsed.where(F.col("fields").isNotNull()).drop("__line")
     return parsed.withColumn("record", fields_as_text("fields"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType, TimestampType
 
-from tallyframe.functions.json import json_object_fields
+from tallyframe.functions.json import with_fields
 from tallyframe.functions.times import parse_log_time
 from tallyframe.operators import cells as cl
 from tallyframe.operators import text as tx
@@ -89,7 +89,8 @@ _QUARANTINE = StructType([StructField("path", StringType()), StructField("line_n
 
 
 def _quarantined(batch: DataFrame) -> DataFrame:
-    return batch.where(json_object_fields(F.col("line")).isNull()).select("path", "line_no", "line")
+    parsed = with_fields(batch.select("path", "line_no", "line"), "line", "__fields")
+    return parsed.where(F.col("__fields").isNull()).select("path", "line_no", "line")
 
 
 def stream_keyword_mood_counts(spark: SparkSession, base: str, state_dir: str | None = None,
