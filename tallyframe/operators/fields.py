@@ -42,3 +42,11 @@ def mod_bucket(col, n: int = 10) -> Column:
     """Non-negative remainder of ``col`` divided by ``n``."""
     c = F.col(col) if isinstance(col, str) else col
     return F.pmod(c, F.lit(n)).cast("int")
+
+
+def sort_by_field(df: DataFrame, col: str = "line", sep: str = "|", index: int = 2,
+                  key_col: str = "score") -> DataFrame:
+    """Every row unchanged, duplicates kept, in ascending numeric order of the
+    ``index``-th field of ``col`` (ties by ``col``); a bad field fails the job."""
+    keyed = df.withColumn(key_col, int_field(F.col(col), sep, index, what=key_col))
+    return keyed.orderBy(F.col(key_col), F.col(col))

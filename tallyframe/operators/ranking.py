@@ -17,6 +17,7 @@ from tallyframe.session import shared_dir
 
 _PID = "__pid"
 _IDX = "__idx"
+_TIE = "__tie"
 
 
 def _order(cols) -> list[Column]:
@@ -25,9 +26,12 @@ def _order(cols) -> list[Column]:
 
 def sorted_materialised(df: DataFrame, order_by) -> DataFrame:
     """``df`` range-sorted by ``order_by`` and checkpointed, so later reads see
-    the same partitions in the same order."""
+    the same partitions in the same order. Rows tied on every key are
+    interchangeable, so a seeded random last key spreads a large group of
+    copies over several range partitions instead of one task."""
     shared_dir(df.sparkSession)
-    return df.orderBy(*_order(order_by)).checkpoint(eager=True)
+    staged = df.withColumn(_TIE, F.rand(17))
+    return staged.orderBy(*_order(order_by), F.col(_TIE)).drop(_TIE).checkpoint(eager=True)
 
 
 def number_sorted(staged: DataFrame, pos_col: str = "pos") -> DataFrame:
@@ -93,6 +97,12 @@ def top_k_distinct_scores(df: DataFrame, label: str, score: str, k: int = 2,
     return top_k(best, [F.col(score).desc()], k, rank_col).select(rank_col, label, score)
 
 
+def order_by_count(df: DataFrame, count_col: str = "n") -> DataFrame:
+    """Sort by ``count_col`` descending, ties by the other columns ascending."""
+    others = [F.col(c).asc() for c in df.columns if c != count_col]
+    return df.orderBy(F.col(count_col).desc(), *others)
+
+
 def order_by_keys(df: DataFrame, keys: list[tuple[str, str]]) -> DataFrame:
     """Sort on several keys, each with its own direction (``asc``/``desc``)."""
     cols = [F.col(c).desc() if d == "desc" else F.col(c).asc() for c, d in keys]

@@ -129,3 +129,19 @@ def cogroup(left: DataFrame, right: DataFrame, key: str, left_bag: str = "left",
                                            F.struct(F.col("__r").alias("__el"), F.col("__m"))))).alias("__rr"))
     return grouped.select(F.col("__key").alias(key), _expand(F.col("__l")).alias(left_bag),
                           _expand(F.col("__rr")).alias(right_bag))
+
+
+def join_inner(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    return join_on_key(left, right, left_key, right_key, "inner")
+
+
+def join_left(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    return join_on_key(left, right, left_key, right_key, "left")
+
+
+def join_right(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    return join_on_key(left, right, left_key, right_key, "right")
+
+
+def join_full(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    return join_on_key(left, right, left_key, right_key, "full")

@@ -196,3 +196,33 @@ def test_phrase_popularity_drops_flat_phrases(spark):
     got = {(r.hour, r.ngram): (r.n, r.mean, r.score) for r in tx.phrase_popularity(df, "username", "hour", "query").collect()}
     assert set(got) == {(1, "a"), (2, "a")}
     assert got[(1, "a")] == (3, 2.0, 1.0) and got[(2, "a")] == (1, 2.0, -1.0)
+
+
+def test_date_operators(spark):
+    import datetime as dt
+    from tallyframe.operators import dates
+    df = spark.createDataFrame([(1700000000, "2024-02-28", "2024-3-1")], "s bigint, a string, b string")
+    at = dt.datetime(2026, 3, 2, 4, 5, 6, tzinfo=dt.timezone.utc)
+    row = (df.transform(lambda d: dates.format_epochs(d, "s", "s", "minute", "m"))
+           .transform(lambda d: dates.parse_dates(d, "a", "a_ts"))
+           .transform(lambda d: dates.day_spans(d, "a", "b"))
+           .transform(lambda d: dates.stamp_run_time(d, "time", at, "t"))
+           .transform(lambda d: dates.format_times(d, "a_ts", "date", "a_day"))).first()
+    assert (row.m, row.days, row.t, row.a_day) == ("2023-11-14-22:13", 2, "04:05:06", "2024-02-28")
+
+
+def test_sort_by_field_and_order_by_count(spark):
+    from tallyframe.operators.fields import sort_by_field
+    from tallyframe.operators.ranking import order_by_count
+    df = spark.createDataFrame([(f"{i}|s|{v}",) for i, v in enumerate([13, 3, 20, 3, -7])], "line string")
+    assert [r.score for r in sort_by_field(df).collect()] == [-7, 3, 3, 13, 20]
+    counts = spark.createDataFrame([("b", 2), ("a", 2), ("c", 5)], "query string, n bigint")
+    assert [r.query for r in order_by_count(counts).collect()] == ["c", "a", "b"]
+
+
+def test_with_position_spreads_copies(spark):
+    rows = [("same",)] * 3000 + [("other",)] * 10
+    df = spark.createDataFrame(rows, "line string").repartition(4)
+    got = with_position(df, [F.col("line")]).collect()
+    assert sorted(r.pos for r in got) == list(range(1, 3011))
+    assert all(r.line == "other" for r in got if r.pos <= 10)
