@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators import text as tx
 from tallyframe.operators.ranking import top_k
-from tallyframe.operators.sketches import approx_distinct
 from tallyframe.plans.jobs import new_run
 from tallyframe.sources.sinks import write_delimited
 from tallyframe.sources.tables import balanced, load_table
@@ -61,19 +60,20 @@ def corpus_duplicate_lines(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_distinct_tokens(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct tokens (HLL sketch, lg_k 18) and the exact total."""
-    lines = corpus_lines(spark, base).select("line")
-    est = approx_distinct(tx.tokens(lines), "word", lg_k=18, est_col="est_distinct")
-    return est.crossJoin(tx.token_total(lines))
+    toks = tx.tokens(corpus_lines(spark, base).select("line"))
+    sketch = F.hll_sketch_agg("word", 18)
+    return toks.agg(F.hll_sketch_estimate(sketch).cast("double").alias("est_distinct"),
+                    F.count(F.lit(1)).alias("total"))
 
 
 def approx_top_words(spark: SparkSession, base: str, share: float = 0.001) -> DataFrame:
     """Tokens making up at least ``share`` of all tokens, with their counts.
     Counts are combined inside each task before the shuffle, so the exchange
-    carries one row per distinct token and task; the one-row total is joined
-    by broadcast."""
-    lines = corpus_lines(spark, base).select("line")
-    counts = tx.word_count(lines)
-    total = tx.token_total(lines)
+    carries one row per distinct token and task. The total is summed from the
+    same counts (the shared exchange is reused) and joined by broadcast as a
+    single row."""
+    counts = tx.word_count(corpus_lines(spark, base).select("line"))
+    total = counts.agg(F.sum("n").alias("total"))
     heavy = counts.crossJoin(F.broadcast(total)).where(F.col("n") >= F.col("total") * F.lit(share))
     return heavy.select("word", F.col("n").cast("double").alias("est_n"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.times import day_span, epoch_to_instant, format_instant, parse_date_text as parse_text
+from tallyframe.session import fresh_dir
 from tallyframe.sources.tables import load_table
 
 
@@ -48,11 +49,11 @@ def date_quarantine(parsed: DataFrame) -> DataFrame:
 
 
 def parse_date_text(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
-    """Date text as midnight UTC timestamps; invalid text gives NULL and, when
-    ``quarantine`` names a folder, is written there."""
+    """Date text as midnight UTC timestamps; invalid text gives NULL and is
+    written to the ``quarantine`` folder (a new folder under the shared folder
+    by default)."""
     parsed = parsed_dates(date_inputs(spark, base))
-    if quarantine:
-        date_quarantine(parsed).write.mode("errorifexists").parquet(quarantine)
+    date_quarantine(parsed).write.mode("errorifexists").parquet(quarantine or fresh_dir(spark, "date_quarantine"))
     return parsed.select("request_id", "start_ts", "end_ts")
 
 

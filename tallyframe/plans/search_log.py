@@ -167,9 +167,27 @@ def validated_log(log: DataFrame) -> DataFrame:
     return log.withColumn("reason", F.when(bad_user, F.lit("username")).when(bad_time, F.lit("time")))
 
 
-def log_field_validation(spark: SparkSession, base: str) -> DataFrame:
-    """Rows with a bad user id or time, with the reason."""
-    return validated_log(search_log(spark, base)).where(F.col("reason").isNotNull())
+def validate_log(log: DataFrame, out: str) -> dict:
+    """Write the good rows unchanged to ``<out>/validated`` and the bad rows
+    with their reason to ``<out>/quarantine``; returns the row counts."""
+    from tallyframe.operators.records import count_records
+
+    checked = validated_log(log)
+    good, good_obs = count_records(checked.where(F.col("reason").isNull()).drop("reason"), "good")
+    good.write.mode("errorifexists").parquet(f"{out}/validated")
+    bad, bad_obs = count_records(checked.where(F.col("reason").isNotNull()), "bad")
+    bad.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    return {"good": int(good_obs.get["good"]), "bad": int(bad_obs.get["bad"])}
+
+
+def log_field_validation(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Validate the log into a validated and a quarantine table; returns the
+    quarantined rows with their reason."""
+    from tallyframe.session import fresh_dir
+
+    out = out or fresh_dir(spark, "log_field_validation")
+    validate_log(search_log(spark, base), out)
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def phrase_popularity(spark: SparkSession, base: str) -> DataFrame:

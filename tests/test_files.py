@@ -136,3 +136,30 @@ def test_cells_apply_batches_resumes(spark, data_root, scratch):
     resumed = sorted(tuple(r) for r in cells_apply_batches(spark, base, state_dir=state).collect())
     assert resumed == full
     assert sorted(tuple(r) for r in cells_put_job(spark, base, table_dir=os.path.join(scratch, "t")).collect()) == full
+
+
+def test_log_validation_writes_both_tables(spark, data_root, scratch):
+    from tallyframe.plans import search_log
+    base = f"{data_root}/odd"
+    out = os.path.join(scratch, "validation")
+    counts = search_log.validate_log(search_log.search_log(spark, base), out)
+    good = spark.read.parquet(os.path.join(out, "validated"))
+    bad = spark.read.parquet(os.path.join(out, "quarantine"))
+    assert good.columns == ["username", "time", "query"] and "reason" in bad.columns
+    assert (good.count(), bad.count()) == (counts["good"], counts["bad"])
+    assert counts["good"] + counts["bad"] == search_log.search_log(spark, base).count()
+
+
+def test_date_quarantine_lists_invalid_text(spark, data_root, scratch):
+    from tallyframe.plans import dates
+    base = f"{data_root}/odd"
+    out = os.path.join(scratch, "q")
+    parsed = dates.parse_date_text(spark, base, quarantine=out).collect()
+    quarantined = {(r.request_id, r.column) for r in spark.read.parquet(out).collect()}
+    inputs = {r.request_id: r for r in dates.date_inputs(spark, base).collect()}
+    expected = set()
+    for r in parsed:
+        for col, ts in (("start_text", r.start_ts), ("end_text", r.end_ts)):
+            if getattr(inputs[r.request_id], col) is not None and ts is None:
+                expected.add((r.request_id, col))
+    assert quarantined == expected and expected
