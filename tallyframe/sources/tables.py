@@ -15,9 +15,12 @@ def balanced(df: DataFrame) -> DataFrame:
     before the first shuffle (tokenizing, JSON parsing) runs in parallel.
     Large inputs already split into many partitions and are left as they are.
     Columns are pruned before the spread, so only the columns used move."""
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if partitions >= cores:
         return df
     return df.repartition(cores)
 
