@@ -14,7 +14,7 @@ WHITESPACE_TOKEN = r"[^ \t\n\r\f]+"
 
 # Characters that make a line blank when it holds nothing else: space, tab,
 # form feed, vertical tab and no-break space.
-BLANK_LINE = "^[ \\t\\f\\x0B\\x{00A0}]*$"
+BLANK_LINE = "^[ \\t\\f\\x0B\\x{00A0}]*\\z"
 
 
 def tokenize_whitespace(col) -> Column:
@@ -27,7 +27,7 @@ def tokenize_space(col) -> Column:
     dropping trailing ones. An empty line gives one empty token and a line of
     spaces gives none."""
     c = to_col(col)
-    trimmed = F.regexp_replace(c, " +$", "")
+    trimmed = F.regexp_replace(c, " +\\z", "")
     return (F.when(c == F.lit(""), F.array(F.lit("")))
             .when(trimmed == F.lit(""), F.array().cast("array<string>"))
             .otherwise(F.split(trimmed, " ", -1)))

@@ -16,8 +16,8 @@ STYLES = {
     "time": "HH:mm:ss",
 }
 
-DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-LOG_TIME_TEXT = r"^[0-9]{12}$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+LOG_TIME_TEXT = r"^[0-9]{12}\z"
 
 
 def _digits(c: Column, start: int, length: int = 2) -> Column:

@@ -17,7 +17,7 @@ from tallyframe.operators.text import phrase_popularity as popular_phrases
 from tallyframe.operators.text import term_counts
 from tallyframe.sources.tables import balanced, load_table
 
-USERNAME_TEXT = r"^[0-9A-F]{16}$"
+USERNAME_TEXT = r"^[0-9A-F]{16}\z"
 
 
 def search_log(spark: SparkSession, base: str) -> DataFrame:

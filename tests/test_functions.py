@@ -115,3 +115,12 @@ def test_dates(spark):
     assert rows[2].d == 2 and rows[3].d == -2
     assert rows[4].ts is None and rows[5].d is None and rows[6].ts is None
     assert rows[7].d == 0 and rows[7].ts == -366 * 86400
+
+
+def test_patterns_anchor_at_the_very_end(spark):
+    df = one_col(spark, [" \n", "  \n ", "260302001913\n", "2016-1-1\n", " \t\n"])
+    rows = df.select(tokenize_space("v").alias("s"), parse_log_time("v").alias("t"),
+                     parse_date_text("v").alias("d"), is_blank("v").alias("b")).collect()
+    assert rows[0].s == ["", "\n"] and rows[1].s == ["", "", "\n"]
+    assert rows[2].t is None and rows[3].d is None
+    assert [r.b for r in rows] == [False, False, False, False, False]
