@@ -172,11 +172,13 @@ def validate_log(log: DataFrame, out: str) -> dict:
     with their reason to ``<out>/quarantine``; returns the row counts."""
     from tallyframe.operators.records import count_records
 
+    from tallyframe.plans.jobs import run_concurrently
+
     checked = validated_log(log)
     good, good_obs = count_records(checked.where(F.col("reason").isNull()).drop("reason"), "good")
-    good.write.mode("errorifexists").parquet(f"{out}/validated")
     bad, bad_obs = count_records(checked.where(F.col("reason").isNotNull()), "bad")
-    bad.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    run_concurrently([lambda: good.write.mode("errorifexists").parquet(f"{out}/validated"),
+                      lambda: bad.write.mode("errorifexists").parquet(f"{out}/quarantine")])
     return {"good": int(good_obs.get["good"]), "bad": int(bad_obs.get["bad"])}
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from tallyframe.functions.json import fields_as_text, with_fields
 
@@ -32,9 +33,16 @@ def delimited_lines(lines: DataFrame, names: list[str], sep: str = "\t",
     return lines.select(*split_fields(F.col(line_col), names, sep))
 
 
-def read_delimited(spark: SparkSession, path: str, names: list[str], sep: str = "\t") -> DataFrame:
-    """Load delimited text with an explicit field list; all fields are strings."""
-    return delimited_lines(read_lines(spark, path), names, sep)
+def read_delimited(spark: SparkSession, path: str, names, sep: str = "\t") -> DataFrame:
+    """Load delimited text with an explicit field list. ``names`` is a list of
+    field names (all strings) or a schema (``StructType`` or DDL text), whose
+    typed fields are converted with ``try_cast`` (NULL when not convertible)."""
+    if isinstance(names, (list, tuple)):
+        return delimited_lines(read_lines(spark, path), list(names), sep)
+    schema = names if isinstance(names, StructType) else StructType.fromDDL(names)
+    raw = delimited_lines(read_lines(spark, path), [f.name for f in schema.fields], sep)
+    return raw.select(*[F.col(f.name) if isinstance(f.dataType, StringType)
+                        else F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def json_records(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:

@@ -31,6 +31,14 @@ def test_read_delimited_fields(spark, scratch):
     assert rows == [("u", "01", '"x y"'), ("u", "02", None), ("u", "04", None), ("u", "05", "a"), (None, None, None)]
 
 
+def test_read_delimited_typed_fields(spark, scratch):
+    path = os.path.join(scratch, "typed.txt")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("w\t12\nx\tnope\ny\n")
+    rows = [tuple(r) for r in read_delimited(spark, path, "word string, count int").collect()]
+    assert rows == [("w", 12), ("x", None), ("y", None)]
+
+
 def test_write_delimited_null_as_empty_and_no_overwrite(spark, scratch):
     df = spark.createDataFrame([("a", None, " c "), (None, "b", '"q"')], "x string, y string, z string")
     out = os.path.join(scratch, "out")
@@ -65,9 +73,8 @@ def test_read_json_lines_plain_and_gzip(spark, scratch):
 def test_mod_partitioned_layout(spark, scratch):
     lines = [f"{i}|s|{v}|n" for i, v in enumerate([13, 3, 20, 3, -7, 3])]
     df = spark.createDataFrame([(x, v) for x, v in zip(lines, [13, 3, 20, 3, -7, 3])], "line string, score int")
-    df = df.withColumn("bucket", F.pmod("score", F.lit(10)))
     out = os.path.join(scratch, "buckets")
-    write_mod_partitioned(df, out, "bucket", ["score", "line"])
+    write_mod_partitioned(df, out, "score", 10)
     assert sorted(n for n in os.listdir(out) if n.startswith("bucket=")) == ["bucket=0", "bucket=3"]
     assert [x.split("|")[2] for x in text_lines(os.path.join(out, "bucket=3"))] == ["-7", "3", "3", "3", "13"]
 
