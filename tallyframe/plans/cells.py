@@ -49,7 +49,7 @@ def cells_put_job(spark: SparkSession, base: str, table_dir: str | None = None)
     the table's next snapshot; returns the published snapshot."""
     table = SnapshotTable(spark, table_dir or job_base(spark, "cells_put_job"))
     current = table.read() if table.exists() else cell_versions(spark, base)
-    table.publish(cl.cells_put(current, cell_updates(spark, base)))
+    table.publish(cl.cells_put(current, cell_updates(spark, base)), sort_by=cl.CELL)
     return table.read()
 
 

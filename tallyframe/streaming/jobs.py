@@ -162,10 +162,11 @@ def stream_cells_upsert(spark: SparkSession, base: str, state_dir: str | None =
     state = _state(spark, state_dir, "stream_cells_upsert")
     table = SnapshotTable(spark, f"{state}/table")
     if not table.exists():
-        table.publish(cl.newest_versions(load_table(spark, base, "cell_versions").select(*cl.COLUMNS)))
+        table.publish(cl.newest_versions(load_table(spark, base, "cell_versions").select(*cl.COLUMNS)),
+                      sort_by=cl.CELL)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.publish(cl.cells_put(table.read(), batch.select(*cl.COLUMNS)))
+        table.publish(cl.cells_put(table.read(), batch.select(*cl.COLUMNS)), sort_by=cl.CELL)
 
     run_available(stream_table(spark, base, "cell_updates", max_files_per_trigger), handle,
                   f"{state}/checkpoint")

@@ -39,9 +39,14 @@ class SnapshotTable:
             raise FileNotFoundError(f"no published snapshot in {self.path}")
         return self.spark.read.parquet(f"{self.path}/v={version}")
 
-    def publish(self, df: DataFrame) -> int:
+    def publish(self, df: DataFrame, sort_by: list[str] | None = None) -> int:
+        """Write ``df`` as the next snapshot and make it current. With
+        ``sort_by``, files hold key ranges sorted by those columns, so filters
+        on the leading key skip files and row groups by their statistics."""
         version = (self.current_version() or 0) + 1
         target = f"{self.path}/v={version}"
+        if sort_by:
+            df = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
         df.write.mode("overwrite").parquet(target)
         fs.write_text(self.spark, self._pointer(), f"{version}\n")
         return version
