@@ -86,21 +86,55 @@ def _null_padded(df: DataFrame, other_cols: list[tuple[str, str]], order: list[s
     return df.select(*[pads.get(c, F.col(c)).alias(c) for c in order])
 
 
+def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> DataFrame:
+    """Keys holding at least ``share`` of the non-NULL rows of ``df``: at most
+    ``1 / share`` keys, so the result is small enough to broadcast."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("__hk")).agg(
+        F.count(F.lit(1)).alias("__hn"))
+    total = counts.agg(F.sum("__hn").alias("__ht"))
+    return (counts.crossJoin(F.broadcast(total))
+            .where(F.col("__hn") >= F.col("__ht") * F.lit(share)).select("__hk"))
+
+
+def _salted_equi_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str,
+                      salts: int, hot: list) -> DataFrame:
+    is_hot_left = F.col(left_key).isin(hot)
+    lh = left.withColumn("__salt", F.when(is_hot_left, F.floor(F.rand(29) * salts)).otherwise(F.lit(0)).cast("int"))
+    spread = F.when(F.col(right_key).isin(hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    rh = right.withColumn("__salt", F.explode(spread))
+    cond = (lh[left_key] == rh[right_key]) & (lh["__salt"] == rh["__salt"])
+    return lh.join(rh, cond, how).drop(lh["__salt"]).drop(rh["__salt"])
+
+
 def join_on_key(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                how: str = "inner") -> DataFrame:
+                how: str = "inner", salts: int = 0, hot_share: float = 0.01) -> DataFrame:
     """Equi-join keeping both key columns; NULL keys never match.
 
-    Inner and left joins are single joins, so adaptive execution can split a
-    hot key on the preserved side. Right and full joins are built as the inner
-    (or left) join plus the unmatched right rows, found with an anti join
-    against the distinct left keys, so a hot left key never lands in the one
-    join form that adaptive execution cannot split."""
-    cond = left[left_key] == right[right_key]
-    if how in ("inner", "left"):
-        return left.join(right, cond, how)
-    if how not in ("right", "full"):
+    With ``salts > 1``, left keys holding at least ``hot_share`` of the left
+    rows are found first (at most ``1 / hot_share`` keys, fetched as a short
+    list) and split: each of their left rows gets a random salt in
+    ``[0, salts)`` and their right rows are repeated once per salt, so a hot
+    key's pairs are produced by ``salts`` tasks. Other keys join as usual,
+    and without hot keys the join is a plain one.
+
+    Right and full joins are built as the inner (or left) join plus the
+    unmatched right rows, found with an anti join against the distinct left
+    keys, so the hot left side is always the preserved side that adaptive
+    execution can split as well."""
+    if how not in ("inner", "left", "right", "full"):
         raise ValueError(f"unsupported join type {how!r}")
-    matched = left.join(right, cond, "inner" if how == "right" else "left")
+    base_how = "inner" if how in ("inner", "right") else "left"
+    hot = []
+    if salts > 1:
+        limit = int(1 / hot_share) + 1
+        hot = [r["__hk"] for r in hot_keys(left, left_key, hot_share).limit(limit).collect()]
+    if hot:
+        matched = _salted_equi_join(left, right, left_key, right_key, base_how, salts, hot)
+    else:
+        matched = left.join(right, left[left_key] == right[right_key], base_how)
+    matched = matched.select(*left.columns, *right.columns)
+    if how in ("inner", "left"):
+        return matched
     left_keys = left.select(F.col(left_key).alias("__k")).where(F.col("__k").isNotNull()).distinct()
     unmatched = right.join(left_keys, right[right_key] == left_keys["__k"], "left_anti")
     padded = _null_padded(unmatched, [(f.name, f.dataType.simpleString()) for f in left.schema.fields],

@@ -81,10 +81,15 @@ def distinct_log_rows(spark: SparkSession, base: str) -> DataFrame:
     return rel.distinct_rows(search_log(spark, base))
 
 
-def _join(spark: SparkSession, base: str, how: str) -> DataFrame:
+# Salts for users holding at least 1% of the main log (one user holds about a
+# tenth of it), so their many-to-many pairs are produced by many tasks.
+JOIN_SALTS = 16
+
+
+def _join(spark: SparkSession, base: str, how: str, salts: int = JOIN_SALTS) -> DataFrame:
     left = rel.prefixed(search_log(spark, base), "l_")
     right = rel.prefixed(search_log2(spark, base), "r_")
-    return rel.join_on_key(left, right, "l_username", "r_username", how)
+    return rel.join_on_key(left, right, "l_username", "r_username", how, salts=salts)
 
 
 def log_join_inner(spark: SparkSession, base: str) -> DataFrame:
@@ -108,8 +113,9 @@ def log_join_full(spark: SparkSession, base: str) -> DataFrame:
 
 
 def log_join_left_first10(spark: SparkSession, base: str) -> DataFrame:
-    """Any ten rows of the left outer join."""
-    return limit_rows(log_join_left(spark, base), 10)
+    """Any ten rows of the left outer join. The limit reaches the left input,
+    so only a few left rows are joined and no hot key needs splitting."""
+    return limit_rows(_join(spark, base, "left", salts=0), 10)
 
 
 def log_cogroup(spark: SparkSession, base: str) -> DataFrame:

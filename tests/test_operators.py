@@ -54,6 +54,19 @@ def test_join_counts(spark, how, count):
                      & F.col("r_v").isNotNull()).count() == 0
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "right", "full"])
+def test_salted_join_equals_plain_join(spark, how):
+    left_rows = [("hot", i) for i in range(500)] + [("a", 1), ("b", 2), (None, 3)] + [("hot", 7)] * 50
+    right_rows = [("hot", 10), ("hot", 11), ("a", 12), ("c", 13), (None, 14)]
+    left = spark.createDataFrame(left_rows, "l_k string, l_v int").repartition(3)
+    right = spark.createDataFrame(right_rows, "r_k string, r_v int")
+    plain = Counter(tuple(r) for r in rel.join_on_key(left, right, "l_k", "r_k", how).collect())
+    salted = rel.join_on_key(left, right, "l_k", "r_k", how, salts=8)
+    assert salted.columns == ["l_k", "l_v", "r_k", "r_v"]
+    assert Counter(tuple(r) for r in salted.collect()) == plain
+    assert [r["__hk"] for r in rel.hot_keys(left, "l_k").collect()] == ["hot"]
+
+
 def test_right_join_rows(spark):
     left, right = join_inputs(spark)
     rows = Counter(tuple(r) for r in rel.join_on_key(left, right, "l_k", "r_k", "right").collect())
