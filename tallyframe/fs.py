@@ -30,18 +30,37 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: write a hidden file, then rename."""
+    """Create a small text file atomically: write a hidden file, then rename
+    it to ``path``. Fails if ``path`` already exists; nothing is replaced."""
+    import uuid
+
     fs, jpath = _fs(spark, path)
     jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(jpath.getParent(), "." + jpath.getName() + ".tmp")
-    stream = fs.create(tmp, True)
+    tmp = jvm.org.apache.hadoop.fs.Path(jpath.getParent(), f".{jpath.getName()}.{uuid.uuid4().hex}.tmp")
+    stream = fs.create(tmp, False)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    fs.rename(tmp, jpath)
+    if fs.exists(jpath) or not fs.rename(tmp, jpath):
+        raise FileExistsError(f"{path} already exists")
+
+
+def committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The first committed ``attempt-*`` subfolder of ``folder``, if any."""
+    names = [n for n in list_names(spark, folder) if n.startswith("attempt-")]
+    for name in names:
+        candidate = f"{folder.rstrip('/')}/{name}"
+        if is_committed(spark, candidate):
+            return candidate
+    return None
+
+
+def new_attempt(folder: str) -> str:
+    """A fresh ``attempt-*`` path inside ``folder``; written once, never replaced."""
+    import uuid
+
+    return f"{folder.rstrip('/')}/attempt-{uuid.uuid4().hex[:16]}"
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

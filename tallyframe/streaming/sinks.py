@@ -1,9 +1,10 @@
 """Streaming sources and idempotent batch sinks.
 
-``BatchLog`` stores what each micro-batch produced under ``batch=<id>``. A
-batch replayed after a restart has the same id and the same input files, so
-it overwrites its own folder and nothing is counted twice. Readers take only
-batches whose write committed.
+``BatchLog`` stores what each micro-batch produced under ``batch=<id>``, each
+write in a fresh attempt folder. A batch replayed after a restart has the same
+id and the same input files, so every committed attempt of a batch holds the
+same rows; readers take exactly one committed attempt per batch id, so nothing
+is counted twice and nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -46,12 +47,13 @@ class BatchLog:
         self.path = path.rstrip("/")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        df.write.mode("errorifexists").parquet(fs.new_attempt(f"{self.path}/batch={batch_id}"))
 
     def committed(self) -> list[str]:
         names = fs.list_names(self.spark, self.path)
         dirs = [f"{self.path}/{n}" for n in names if n.startswith("batch=")]
-        return [d for d in dirs if fs.is_committed(self.spark, d)]
+        attempts = [fs.committed_attempt(self.spark, d) for d in dirs]
+        return [a for a in attempts if a is not None]
 
     def read(self, schema: StructType) -> DataFrame:
         paths = self.committed()

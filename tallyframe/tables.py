@@ -1,11 +1,14 @@
 """Snapshot tables and round-by-round merges.
 
-A snapshot table is a folder of numbered snapshots ``v=<n>`` plus a
-``_CURRENT`` file naming the published one. A new snapshot is written in full
-by Spark (its ``_SUCCESS`` marker appears only when every task committed) and
-then published by replacing ``_CURRENT``, so readers see the old table or the
-new one, never a partial write. Re-running a publish after a stop writes the
-next snapshot again from the same inputs and gives the same table.
+A snapshot table is a folder of snapshots plus a ``_commits`` folder. A new
+snapshot is written in full by Spark into a folder of its own (its
+``_SUCCESS`` marker appears only when every task committed) and then published
+by creating the commit file ``_commits/<n>`` that names it, so readers see the
+old table or the new one, never a partial write. Nothing is overwritten or
+deleted: a publish that stopped half-way leaves an unnamed folder behind, and
+re-running it writes a new one from the same inputs and gives the same table.
+Round-by-round merges store each round in a fresh attempt folder and resume
+after the last round with a committed attempt.
 """
 
 from __future__ import annotations
@@ -23,32 +26,36 @@ class SnapshotTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _pointer(self) -> str:
-        return f"{self.path}/_CURRENT"
+    def _commits(self) -> str:
+        return f"{self.path}/_commits"
 
     def current_version(self) -> int | None:
-        text = fs.read_text(self.spark, self._pointer())
-        return int(text.strip()) if text else None
+        names = [n for n in fs.list_names(self.spark, self._commits()) if n.isdigit()]
+        return max(int(n) for n in names) if names else None
 
     def exists(self) -> bool:
         return self.current_version() is not None
 
-    def read(self) -> DataFrame:
+    def current_path(self) -> str:
         version = self.current_version()
         if version is None:
             raise FileNotFoundError(f"no published snapshot in {self.path}")
-        return self.spark.read.parquet(f"{self.path}/v={version}")
+        folder = fs.read_text(self.spark, f"{self._commits()}/{version:010d}").strip()
+        return f"{self.path}/{folder}"
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.current_path())
 
     def publish(self, df: DataFrame, sort_by: list[str] | None = None) -> int:
         """Write ``df`` as the next snapshot and make it current. With
         ``sort_by``, files hold key ranges sorted by those columns, so filters
         on the leading key skip files and row groups by their statistics."""
         version = (self.current_version() or 0) + 1
-        target = f"{self.path}/v={version}"
+        target = fs.new_attempt(f"{self.path}/v={version}")
         if sort_by:
             df = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
-        df.write.mode("overwrite").parquet(target)
-        fs.write_text(self.spark, self._pointer(), f"{version}\n")
+        df.write.mode("errorifexists").parquet(target)
+        fs.write_text(self.spark, f"{self._commits()}/{version:010d}", target[len(self.path) + 1:] + "\n")
         return version
 
 
@@ -75,18 +82,19 @@ def seq_batches(updates: DataFrame, batches: int, seq_col: str = "seq",
 def apply_in_rounds(spark: SparkSession, state_dir: str, start: DataFrame, batches: list[DataFrame],
                     merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
     """Round 0 stores ``start``; round i stores ``merge(round i-1, batch i)``.
-    Rounds already stored (their ``_SUCCESS`` marker exists) are skipped, so a
+    Rounds already stored (a committed attempt exists) are skipped, so a
     stopped run resumes after the last completed round."""
     state_dir = state_dir.rstrip("/")
 
-    def round_path(i: int) -> str:
-        return f"{state_dir}/round={i}"
+    def stored(i: int) -> str | None:
+        return fs.committed_attempt(spark, f"{state_dir}/round={i}")
+
+    def store(i: int, df: DataFrame) -> None:
+        df.write.mode("errorifexists").parquet(fs.new_attempt(f"{state_dir}/round={i}"))
 
-    if not fs.is_committed(spark, round_path(0)):
-        start.write.mode("overwrite").parquet(round_path(0))
+    if stored(0) is None:
+        store(0, start)
     for i, batch in enumerate(batches, start=1):
-        if fs.is_committed(spark, round_path(i)):
-            continue
-        previous = spark.read.parquet(round_path(i - 1))
-        merge(previous, batch).write.mode("overwrite").parquet(round_path(i))
-    return spark.read.parquet(round_path(len(batches)))
+        if stored(i) is None:
+            store(i, merge(spark.read.parquet(stored(i - 1)), batch))
+    return spark.read.parquet(stored(len(batches)))

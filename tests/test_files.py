@@ -128,19 +128,25 @@ def test_cells_put_job_rerun_gives_same_table(spark, data_root, scratch):
     first = sorted(tuple(r) for r in cells_put_job(spark, base, table_dir=table).collect())
     again = sorted(tuple(r) for r in cells_put_job(spark, base, table_dir=table).collect())
     assert first == again
-    with open(os.path.join(table, "_CURRENT"), encoding="utf-8") as fh:
-        assert fh.read().strip() == "2"
+    from tallyframe.tables import SnapshotTable
+    assert SnapshotTable(spark, table).current_version() == 2
 
 
 def test_cells_apply_batches_resumes(spark, data_root, scratch):
+    from tallyframe.operators.cells import cells_put, newest_versions
+    from tallyframe.plans.cells import cell_updates, cell_versions
+    from tallyframe.tables import apply_in_rounds, seq_batches
     base = f"{data_root}/odd"
     state = os.path.join(scratch, "rounds")
-    full = sorted(tuple(r) for r in cells_apply_batches(spark, base, state_dir=state).collect())
-    # A stop after round 3: later rounds are gone, the run resumes from round 4.
-    for i in range(4, 9):
-        marker = os.path.join(local_path(state), f"round={i}", "_SUCCESS")
-        os.remove(marker)
-    resumed = sorted(tuple(r) for r in cells_apply_batches(spark, base, state_dir=state).collect())
+    start = newest_versions(cell_versions(spark, base))
+    batches = seq_batches(cell_updates(spark, base), 8)
+    # A run that stopped after round 3, then the full run resuming from round 4.
+    apply_in_rounds(spark, state, start, batches[:3], cells_put)
+    resumed = sorted(tuple(r) for r in apply_in_rounds(spark, state, start, batches, cells_put).collect())
+    rounds = sorted(n for n in os.listdir(state) if n.startswith("round="))
+    assert rounds == [f"round={i}" for i in range(9)]
+    assert all(len([a for a in os.listdir(os.path.join(state, r)) if a.startswith("attempt-")]) == 1 for r in rounds)
+    full = sorted(tuple(r) for r in cells_apply_batches(spark, base, state_dir=os.path.join(scratch, "fresh")).collect())
     assert resumed == full
     assert sorted(tuple(r) for r in cells_put_job(spark, base, table_dir=os.path.join(scratch, "t")).collect()) == full
 

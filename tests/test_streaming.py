@@ -87,5 +87,6 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch):
     log.write(df, 0)
     log.write(df, 0)
     log.write(df, 1)
+    assert len(log.committed()) == 2
     schema = StructType([StructField("k", StringType()), StructField("n", LongType())])
     assert [tuple(r) for r in summed(log, schema, ["k"], "n").collect()] == [("a", 4)]
