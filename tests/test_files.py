@@ -176,3 +176,31 @@ def test_date_quarantine_lists_invalid_text(spark, data_root, scratch):
             if getattr(inputs[r.request_id], col) is not None and ts is None:
                 expected.add((r.request_id, col))
     assert quarantined == expected and expected
+
+
+def test_first_ten_join_rows_are_a_sub_multiset(spark, data_root):
+    from collections import Counter
+    from tallyframe.plans import search_log
+    base = f"{data_root}/odd"
+    ten = Counter(tuple(r) for r in search_log.log_join_left_first10(spark, base).collect())
+    full = Counter(tuple(r) for r in search_log.log_join_left(spark, base).collect())
+    assert sum(ten.values()) == 10 and not (ten - full)
+
+
+def test_report_job_writes_every_relation(spark, data_root, scratch):
+    from tallyframe.plans import report, search_log
+    base = f"{data_root}/sf0.001"
+    out = os.path.join(scratch, "report")
+    rows = {r.relation: r for r in report.search_log_report_job(spark, base, out=out).collect()}
+    expected = {
+        "clean": search_log.clean_queries, "user_queries": search_log.user_query_pairs,
+        "searches_per_user": search_log.searches_per_user, "query_frequency": search_log.query_frequency,
+        "query_frequency_ranked": search_log.query_frequency_ranked, "distinct_rows": search_log.distinct_log_rows,
+        "join_inner": search_log.log_join_inner, "join_left": search_log.log_join_left,
+        "user_query_bags": search_log.user_query_bags,
+    }
+    for name, job in expected.items():
+        assert rows[name].rows == job(spark, base).count()
+        assert os.path.isdir(local_path(rows[name].path))
+    assert rows["join_left_first10"].rows == 10
+    assert len(text_lines(os.path.join(out, "clean"))) == rows["clean"].rows
