@@ -81,3 +81,9 @@ def parse_date(col) -> Column:
 def day_span(start, end) -> Column:
     """Signed calendar days from the start date text to the end date text."""
     return F.datediff(parse_date(end), parse_date(start))
+
+
+def truncate_to_hour(col) -> Column:
+    """The instant truncated to the whole UTC hour, whatever the session zone."""
+    seconds = F.unix_seconds(to_col(col))
+    return F.timestamp_seconds(F.floor(seconds / F.lit(3600)) * F.lit(3600))

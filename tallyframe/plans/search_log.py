@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import tokenize_whitespace
-from tallyframe.functions.times import log_hour, parse_log_time
+from tallyframe.functions.times import log_hour, parse_log_time, truncate_to_hour
 from tallyframe.operators import relational as rel
 from tallyframe.operators.ranking import limit_rows, top_k_per_group, with_position
 from tallyframe.operators.records import count_records
@@ -213,7 +213,7 @@ def approx_distinct_users_per_query(spark: SparkSession, base: str) -> DataFrame
 def approx_distinct_users_per_hour(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct users and exact rows per calendar hour."""
     log = (search_log(spark, base).where(F.col("username").isNotNull())
-           .withColumn("hour_start", F.date_trunc("hour", parse_log_time("time")))
+           .withColumn("hour_start", truncate_to_hour(parse_log_time("time")))
            .where(F.col("hour_start").isNotNull()))
     return approx_distinct_by(log, ["hour_start"], "username", lg_k=16, est_col="est_users",
                               rows=F.count(F.lit(1)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType, TimestampType
 
 from tallyframe.functions.json import with_fields
-from tallyframe.functions.times import parse_log_time
+from tallyframe.functions.times import parse_log_time, truncate_to_hour
 from tallyframe.operators import cells as cl
 from tallyframe.operators import text as tx
 from tallyframe.operators.records import keyword_counts
@@ -76,7 +76,7 @@ def stream_hourly_query_counts(spark: SparkSession, base: str, state_dir: str |
 
     def partial(b: DataFrame) -> DataFrame:
         rows = (b.where(F.col("query").isNotNull())
-                .withColumn("window_start", F.date_trunc("hour", parse_log_time("time")))
+                .withColumn("window_start", truncate_to_hour(parse_log_time("time")))
                 .where(F.col("window_start").isNotNull()))
         return rows.groupBy("window_start", "query").agg(F.count(F.lit(1)).alias("n"))
 

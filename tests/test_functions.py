@@ -124,3 +124,14 @@ def test_patterns_anchor_at_the_very_end(spark):
     assert rows[0].s == ["", "\n"] and rows[1].s == ["", "", "\n"]
     assert rows[2].t is None and rows[3].d is None
     assert [r.b for r in rows] == [False, False, False, False, False]
+
+
+def test_hour_truncation_ignores_session_zone(spark):
+    from tallyframe.functions.times import truncate_to_hour
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        df = one_col(spark, ["260302001913"])
+        got = df.select(F.unix_seconds(truncate_to_hour(parse_log_time("v")))).first()[0]
+        assert got == int(dt.datetime(2026, 3, 2, 0, 0, tzinfo=dt.timezone.utc).timestamp())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
