@@ -40,21 +40,34 @@ def log_hour(col) -> Column:
     return F.when(parse_log_time(c).isNotNull(), _digits(c, 7))
 
 
-def utc_wall_clock(col) -> Column:
-    """An instant as its UTC wall clock (TIMESTAMP_NTZ), independent of the
-    session zone."""
+def _utc_parts(col) -> tuple[Column, Column]:
+    """(UTC calendar date, whole seconds since that midnight) of an instant,
+    computed from epoch microseconds so no time zone rule is involved."""
     micros = F.unix_micros(to_col(col))
     day = F.floor(micros / F.lit(86_400_000_000))
-    rest = micros - day * F.lit(86_400_000_000)
-    midnight = F.date_from_unix_date(day.cast("int")).cast("timestamp_ntz")
-    return midnight + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0),
-                                         (rest / F.lit(1_000_000)).cast("decimal(18,6)"))
+    seconds = F.floor((micros - day * F.lit(86_400_000_000)) / F.lit(1_000_000)).cast("int")
+    return F.date_from_unix_date(day.cast("int")), seconds
+
+
+def _two(c: Column) -> Column:
+    return F.lpad(c.cast("string"), 2, "0")
 
 
 def format_instant(col, style: str) -> Column:
-    """Format an instant in UTC with one of :data:`STYLES`; fractions of a
-    second are dropped."""
-    return F.date_format(utc_wall_clock(col), STYLES[style])
+    """Format an instant in UTC with one of :data:`STYLES`, whatever the session
+    zone; fractions of a second are dropped."""
+    if style not in STYLES:
+        raise ValueError(f"unknown style {style!r}")
+    date, seconds = _utc_parts(col)
+    day_text = F.date_format(date, "yyyy-MM-dd")
+    hh, mm, ss = _two(F.floor(seconds / 3600)), _two(F.floor(seconds / 60) % 60), _two(seconds % 60)
+    text = {
+        "datetime": F.concat(day_text, F.lit(" "), hh, F.lit(":"), mm, F.lit(":"), ss),
+        "minute": F.concat(day_text, F.lit("-"), hh, F.lit(":"), mm),
+        "date": day_text,
+        "time": F.concat(hh, F.lit(":"), mm, F.lit(":"), ss),
+    }[style]
+    return F.when(to_col(col).isNotNull(), text)
 
 
 def epoch_to_instant(col, unit: str = "s") -> Column:

@@ -135,3 +135,15 @@ def test_hour_truncation_ignores_session_zone(spark):
         assert got == int(dt.datetime(2026, 3, 2, 0, 0, tzinfo=dt.timezone.utc).timestamp())
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_formatting_across_daylight_saving_change(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        at = dt.datetime(2034, 3, 12, 2, 59, 53, 900000, tzinfo=dt.timezone.utc)
+        df = spark.createDataFrame([(at,), (None,)], "at timestamp")
+        rows = df.select(*[format_instant("at", s).alias(s) for s in ["datetime", "minute", "date", "time"]]).collect()
+        assert tuple(rows[0]) == ("2034-03-12 02:59:53", "2034-03-12-02:59", "2034-03-12", "02:59:53")
+        assert tuple(rows[1]) == (None, None, None, None)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
