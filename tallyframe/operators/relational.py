@@ -91,9 +91,8 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> DataFrame:
     ``1 / share`` keys, so the result is small enough to broadcast."""
     counts = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("__hk")).agg(
         F.count(F.lit(1)).alias("__hn"))
-    total = counts.agg(F.sum("__hn").alias("__ht"))
-    return (counts.crossJoin(F.broadcast(total))
-            .where(F.col("__hn") >= F.col("__ht") * F.lit(share)).select("__hk"))
+    total = counts.agg(F.sum("__hn")).scalar()
+    return counts.where(F.col("__hn") >= total * F.lit(share)).select("__hk")
 
 
 def _salted_equi_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str,

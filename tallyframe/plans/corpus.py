@@ -69,12 +69,11 @@ def approx_distinct_tokens(spark: SparkSession, base: str) -> DataFrame:
 def approx_top_words(spark: SparkSession, base: str, share: float = 0.001) -> DataFrame:
     """Tokens making up at least ``share`` of all tokens, with their counts.
     Counts are combined inside each task before the shuffle, so the exchange
-    carries one row per distinct token and task. The total is summed from the
-    same counts (the shared exchange is reused) and joined by broadcast as a
-    single row."""
+    carries one row per distinct token and task. The total is a scalar
+    subquery over the same counts, evaluated once."""
     counts = tx.word_count(corpus_lines(spark, base).select("line"))
-    total = counts.agg(F.sum("n").alias("total"))
-    heavy = counts.crossJoin(F.broadcast(total)).where(F.col("n") >= F.col("total") * F.lit(share))
+    total = counts.agg(F.sum("n")).scalar()
+    heavy = counts.where(F.col("n") >= total * F.lit(share))
     return heavy.select("word", F.col("n").cast("double").alias("est_n"))
 
 
