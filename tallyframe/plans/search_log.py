@@ -13,6 +13,7 @@ from tallyframe.functions.times import log_hour, parse_log_time, truncate_to_hou
 from tallyframe.operators import relational as rel
 from tallyframe.operators.ranking import limit_rows, top_k_per_group, with_position
 from tallyframe.operators.records import count_records
+from tallyframe.operators.sessions import sessions
 from tallyframe.operators.sketches import approx_distinct_by, approx_quantiles
 from tallyframe.operators.text import phrase_popularity as popular_phrases
 from tallyframe.operators.text import term_counts
@@ -226,6 +227,16 @@ def approx_user_search_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return approx_quantiles(per_user, "n", [0.5, 0.9, 0.99, 0.999, 1.0], accuracy=10_000)
 
 
+def user_sessions(spark: SparkSession, base: str, gap_minutes: int = 30) -> DataFrame:
+    """Per user, search sessions: runs of usable search times in which each
+    search follows the previous one by at most ``gap_minutes``; with the
+    session's first and last time and its number of searches. Works on whole
+    histories without gathering any user in one task."""
+    log = (search_log(spark, base).where(F.col("username").isNotNull())
+           .select("username", parse_log_time("time").alias("ts")).where(F.col("ts").isNotNull()))
+    return sessions(log, "username", "ts", gap_minutes * 60)
+
+
 # Reference SQL (DuckDB) for the jobs above, over views named after the tables.
 
 CLEAN_QUERIES_SQL = "SELECT username, time, query FROM search_log WHERE query IS NOT NULL"
@@ -379,3 +390,14 @@ def delimited_log_round_trip(spark: SparkSession, base: str, out: str | None = N
 DELIMITED_LOG_ROUND_TRIP_SQL = """
 SELECT nullif(username, '') AS username, nullif(time, '') AS time, nullif(query, '') AS query FROM search_log
 """
+
+USER_SESSIONS_SQL = f"""
+WITH t AS (SELECT username, {_log_time_sql('time')} AS ts FROM search_log
+           WHERE username IS NOT NULL AND {_log_time_sql('time')} IS NOT NULL),
+f AS (SELECT username, ts,
+             CASE WHEN lag(ts) OVER w IS NULL OR epoch(ts) - epoch(lag(ts) OVER w) > 1800 THEN 1 ELSE 0 END AS new
+      FROM t WINDOW w AS (PARTITION BY username ORDER BY ts)),
+s AS (SELECT username, ts, sum(new) OVER (PARTITION BY username ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM f)
+SELECT username, min(ts) AS session_start, max(ts) AS session_end, count(*) AS searches
+FROM s GROUP BY username, sid
+"""

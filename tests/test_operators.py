@@ -239,3 +239,37 @@ def test_with_position_spreads_copies(spark):
     got = with_position(df, [F.col("line")]).collect()
     assert sorted(r.pos for r in got) == list(range(1, 3011))
     assert all(r.line == "other" for r in got if r.pos <= 10)
+
+
+def test_sessions_across_partitions_match_brute_force(spark):
+    import datetime as dt
+    import random
+    from tallyframe.operators.sessions import sessions
+    rnd = random.Random(5)
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows, t = [], {}
+    for i in range(3000):
+        user = "hot" if i % 3 else rnd.choice(["a", "b", "c"])
+        t[user] = t.get(user, 0) + rnd.choice([0, 60, 600, 1800, 1801, 7200])
+        rows.append((user, start + dt.timedelta(seconds=t[user])))
+    rows.append(("a", start))
+    df = spark.createDataFrame(rnd.sample(rows, len(rows)), "username string, ts timestamp").repartition(5)
+    expected = Counter()
+    for user in {u for u, _ in rows}:
+        times = sorted(x for u, x in rows if u == user)
+        first = prev = times[0]
+        count = 1
+        for x in times[1:]:
+            if (x - prev).total_seconds() > 1800:
+                expected[(user, first, prev, count)] += 1
+                first, count = x, 0
+            prev, count = x, count + 1
+        expected[(user, first, prev, count)] += 1
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = Counter((r.username, r.session_start.replace(tzinfo=dt.timezone.utc),
+                       r.session_end.replace(tzinfo=dt.timezone.utc), r.searches)
+                      for r in sessions(df, "username", "ts", 1800).collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert got == expected
