@@ -149,10 +149,9 @@ def cogroup(left: DataFrame, right: DataFrame, key: str, left_bag: str = "left",
     right_key = right_key or key
     l_el = F.struct(*[F.col(c) for c in left.columns])
     r_el = F.struct(*[F.col(c) for c in right.columns])
-    sides = (left.select(F.col(key).alias("__key"), F.lit(0).alias("__side"), l_el.alias("__el"))
-             .unionByName(right.select(F.col(right_key).alias("__key"), F.lit(1).alias("__side"),
-                                       r_el.alias("__r"))
-                          , allowMissingColumns=True))
+    left_rows = left.select(F.col(key).alias("__key"), F.lit(0).alias("__side"), l_el.alias("__el"))
+    right_rows = right.select(F.col(right_key).alias("__key"), F.lit(1).alias("__side"), r_el.alias("__r"))
+    sides = left_rows.unionByName(right_rows, allowMissingColumns=True)
     null_tag = F.when(F.col("__key").isNull(), F.col("__side"))
     counted = (sides.withColumn("__tag", null_tag)
                .groupBy("__key", "__tag", "__side", "__el", "__r").agg(F.count(F.lit(1)).alias("__m")))
