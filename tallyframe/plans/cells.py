@@ -125,7 +125,8 @@ FROM (SELECT * FROM cell_versions UNION ALL SELECT * FROM cell_updates)
 
 CELLS_ROW_MAPS_SQL = f"""
 WITH n AS ({_newest_sql("SELECT * FROM cell_versions")})
-SELECT row_key, map_from_entries(list({{'k': family || ':' || qualifier, 'v': value}})) AS cells,
+SELECT row_key, map_from_entries(list({{'k': family || ':' || qualifier, 'v': value}}
+                                        ORDER BY family || ':' || qualifier)) AS cells,
        CAST(count(*) AS INTEGER) AS n_cells
 FROM n GROUP BY row_key
 """
