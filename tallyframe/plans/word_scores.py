@@ -27,7 +27,7 @@ def top_two_counts_job(spark: SparkSession, base: str, out: str | None = None, k
     best = top_k_distinct_scores(scored_words(spark, base), "word", "count", k).select(
         F.col("rank").cast("int"), "word", "count")
     out = out or new_run(spark, "top_two_counts_job")
-    write_delimited(best.coalesce(1).orderBy("rank").select("word", "count"), out)
+    write_delimited(best.orderBy("rank").coalesce(1).select("word", "count"), out)
     return best
 
 
