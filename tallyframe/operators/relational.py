@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.operators.ranking import with_position
+
 
 def filter_not_null(df: DataFrame, col: str) -> DataFrame:
     """Rows whose ``col`` is not NULL (the empty string is kept)."""
@@ -41,14 +43,22 @@ def _expand(col: Column) -> Column:
 
 
 def group_bag(df: DataFrame, key: str, bag_col: str = "bag", fields: list[str] | None = None,
-              order: list[str] | None = None) -> DataFrame:
+              order: list[str] | None = None, chunk_size: int | None = None) -> DataFrame:
     """One row per key (NULL keys form one group) with a bag of its rows,
     repeats kept, elements sorted by ``order`` fields then the rest. Equal
     elements are counted before the shuffle, so each group ships one entry per
-    distinct element."""
+    distinct element.
+
+    With ``chunk_size``, each key's sorted bag is cut into consecutive chunks
+    of at most that many elements, one row ``(key, chunk, bag)`` per chunk
+    (chunk 0 first), so no row grows with the largest group. Element places
+    come from :func:`tallyframe.operators.ranking.with_position`, which spreads
+    a large group over many tasks."""
     fields = fields or df.columns
     order = order or fields
     sort_fields = order + [f for f in fields if f not in order]
+    if chunk_size:
+        return _chunked_bags(df, key, bag_col, fields, sort_fields, chunk_size)
     element = F.struct(*[F.col(f) for f in sort_fields])
     counted = _multiplicities(df, [key], element)
     grouped = counted.groupBy(key).agg(
@@ -58,6 +68,17 @@ def group_bag(df: DataFrame, key: str, bag_col: str = "bag", fields: list[str] |
     return grouped.select(key, reshaped.alias(bag_col))
 
 
+def _chunked_bags(df: DataFrame, key: str, bag_col: str, fields: list[str], sort_fields: list[str],
+                  chunk_size: int) -> DataFrame:
+    keyed = df.select(F.col(key).alias("__key"), *[F.col(f) for f in fields])
+    placed = with_position(keyed, [F.col(f) for f in sort_fields], "__pos", partition_by=["__key"])
+    element = F.struct(*[F.col(f) for f in sort_fields])
+    chunks = (placed.withColumn("__chunk", ((F.col("__pos") - 1) / F.lit(chunk_size)).cast("bigint"))
+              .groupBy("__key", "__chunk").agg(F.sort_array(F.collect_list(element)).alias("__bag")))
+    reshaped = F.transform(F.col("__bag"), lambda e: F.struct(*[e[f].alias(f) for f in fields]))
+    return chunks.select(F.col("__key").alias(key), F.col("__chunk").alias("chunk"), reshaped.alias(bag_col))
+
+
 def flatten_bag(df: DataFrame, bag_col: str = "bag", key_alias: dict[str, str] | None = None) -> DataFrame:
     """One row per bag element beside the other columns; an empty bag gives
     no row."""

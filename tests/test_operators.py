@@ -273,3 +273,18 @@ def test_sessions_across_partitions_match_brute_force(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert got == expected
+
+
+def test_chunked_bags_concatenate_to_the_whole_bag(spark):
+    rows = [("hot", f"q{i % 37}") for i in range(1000)] + [("a", "x"), (None, "z"), (None, "y")]
+    df = spark.createDataFrame(rows, "username string, query string").repartition(4)
+    whole = {r.username: [tuple(e) for e in r.bag] for r in
+             rel.group_bag(df, "username", "bag", fields=["username", "query"], order=["query", "username"]).collect()}
+    chunked = rel.group_bag(df, "username", "bag", fields=["username", "query"], order=["query", "username"],
+                            chunk_size=100).collect()
+    assert max(len(r.bag) for r in chunked) <= 100
+    joined = {}
+    for r in sorted(chunked, key=lambda r: (r.username is None, r.username or "", r.chunk)):
+        joined.setdefault(r.username, []).extend(tuple(e) for e in r.bag)
+    assert joined == whole
+    assert sorted(r.chunk for r in chunked if r.username == "hot") == list(range(10))
