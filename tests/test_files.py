@@ -204,3 +204,15 @@ def test_report_job_writes_every_relation(spark, data_root, scratch):
         assert os.path.isdir(local_path(rows[name].path))
     assert rows["join_left_first10"].rows == 10
     assert len(text_lines(os.path.join(out, "clean"))) == rows["clean"].rows
+
+
+def test_catalog_and_command_line(spark, data_root, scratch, capsys):
+    from tallyframe.__main__ import main
+    from tallyframe.plans.catalog import jobs
+    names = jobs()
+    assert {"word_count_then_top_k", "log_join_full", "stream_log_dedup", "user_sessions", "cells_put_job"} <= set(names)
+    assert "search_log" not in names
+    out = os.path.join(scratch, "top")
+    assert main(["word_count_then_top_k", f"{data_root}/sf0.001", "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 10
+    assert main(["--list"]) == 0 and "phrase_popularity" in capsys.readouterr().out
