@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType, TimestampType
 
-from tallyframe.functions.json import with_fields
+from tallyframe.functions.json import fields_as_text, with_fields
 from tallyframe.functions.times import parse_log_time, truncate_to_hour
 from tallyframe.operators import cells as cl
 from tallyframe.operators import text as tx
@@ -26,7 +26,6 @@ from tallyframe.plans.feed import KEYWORD_MOOD_JOB_SQL
 from tallyframe.plans.search_log import DISTINCT_LOG_ROWS_SQL, _log_time_sql
 from tallyframe.session import fresh_dir
 from tallyframe.sources.tables import load_table
-from tallyframe.sources.text import json_records
 from tallyframe.streaming.sinks import BatchLog, run_available, stream_table, summed
 from tallyframe.tables import SnapshotTable
 
@@ -88,9 +87,18 @@ _QUARANTINE = StructType([StructField("path", StringType()), StructField("line_n
                           StructField("line", StringType())])
 
 
-def _quarantined(batch: DataFrame) -> DataFrame:
-    parsed = with_fields(batch.select("path", "line_no", "line"), "line", "__fields")
-    return parsed.where(F.col("__fields").isNull()).select("path", "line_no", "line")
+def _parsed(batch: DataFrame) -> DataFrame:
+    """The batch with ``fields`` (NULL for lines that are not JSON objects),
+    parsed once and kept for the outputs derived from it."""
+    return with_fields(batch.select("path", "line_no", "line"), "line", "fields").persist()
+
+
+def _quarantined(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("fields").isNull()).select("path", "line_no", "line")
+
+
+def _records(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("fields").isNotNull()).withColumn("record", fields_as_text("fields"))
 
 
 def stream_keyword_mood_counts(spark: SparkSession, base: str, state_dir: str | None = None,
@@ -102,13 +110,12 @@ def stream_keyword_mood_counts(spark: SparkSession, base: str, state_dir: str |
     quarantine = BatchLog(spark, f"{state}/quarantine")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        parsed = _parsed(batch)
         try:
-            records = json_records(batch.select("line"), keep=[])
-            counts.write(keyword_counts(records.select("record")), batch_id)
-            quarantine.write(_quarantined(batch), batch_id)
+            counts.write(keyword_counts(_records(parsed).select("record")), batch_id)
+            quarantine.write(_quarantined(parsed), batch_id)
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
     run_available(stream_table(spark, base, "keyword_feed", max_files_per_trigger), handle,
                   f"{state}/checkpoint")
@@ -125,13 +132,12 @@ def stream_feed_records(spark: SparkSession, base: str, state_dir: str | None =
     quarantine = BatchLog(spark, f"{state}/quarantine")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        parsed = _parsed(batch)
         try:
-            parsed = json_records(batch, keep=["path", "line_no"])
-            records.write(feed.records_table(parsed), batch_id)
-            quarantine.write(_quarantined(batch), batch_id)
+            records.write(feed.records_table(_records(parsed)), batch_id)
+            quarantine.write(_quarantined(parsed), batch_id)
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
     run_available(stream_table(spark, base, "keyword_feed", max_files_per_trigger), handle,
                   f"{state}/checkpoint")
