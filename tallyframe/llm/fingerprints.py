@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tallyframe.llm.hashing import byte_runs
+from tallyframe.llm.storage import compressed, expanded
 
 RUN_BYTES = 24
 #: One run in so many is kept.
@@ -65,9 +66,9 @@ def merged(marks: list[str]) -> str:
 
 
 def with_next(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and ``next_text``: the text of the next row in
-    ascending order of ``doc_id`` (nulls first, ties by text); the last row gets
-    the first one's.
+    """``doc_id``, ``text`` and ``next_text``, both compressed: the text of the
+    next row in ascending order of ``doc_id`` (nulls first, ties in a fixed
+    order); the last row gets the first one's.
 
     Ids are cut into ranges at values that occur, so the row a range lacks is
     known beforehand and is sent to it as well. Texts are shuffled once."""
@@ -87,7 +88,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     coarse = F.size(F.filter(longs(cuts[::step]), lambda c: c <= F.col("doc_id")))
     fine = F.size(F.filter(F.slice(longs(cuts), F.greatest(F.lit(1), (F.col("coarse") - 1) * step + 1), step),
                            lambda c: c <= F.col("doc_id")))
-    place = docs.withColumn("coarse", coarse).withColumn(
+    place = compressed(docs).withColumn("coarse", coarse).withColumn(
         "place", F.when(F.col("coarse") > 0, (F.col("coarse") - 1) * step + fine).otherwise(0))
     lowest = None if found.nulls else found.low
     copies = F.array(
@@ -98,7 +99,7 @@ def with_next(docs: DataFrame) -> DataFrame:
                F.struct(F.lit(len(cuts)).alias("range"), F.lit(2).alias("copy"))))
     dealt = place.select("doc_id", "text", F.inline(F.filter(copies, lambda c: c.isNotNull())))
     order = Window.partitionBy("range").orderBy("copy", F.asc_nulls_first("doc_id"), "text")
-    return (dealt.withColumn("next_text", F.lead(F.coalesce("text", F.lit(""))).over(order))
+    return (dealt.withColumn("next_text", F.lead("text").over(order))
             .where("copy = 0").select("doc_id", "text", "next_text"))
 
 
@@ -112,7 +113,7 @@ def edit_report(docs: DataFrame) -> DataFrame:
         for batch in batches:
             out = []
             for doc_id, text, after in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "next_text"))):
-                text, after = text or "", after or ""
+                text, after = expanded(text), expanded(after)
                 half = len(text) // 2
                 edited = text[:len(text) - half] + after[:half]
                 own, changed, other = fingerprint(text), fingerprint(edited), fingerprint(after)

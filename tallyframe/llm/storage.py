@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tallyframe.session import fresh_dir
 
@@ -22,3 +25,25 @@ def small_side(df: DataFrame, rows: int = 2_000_000) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``rows`` rows, which are
     counted; meant for narrow rows of a few dozen bytes."""
     return F.broadcast(df) if df.count() <= rows else df
+
+
+def compressed(df: DataFrame, column: str = "text") -> DataFrame:
+    """``df`` with a text column as compressed bytes (null stays null), for
+    texts that have to be shuffled: they take half as much disk and network."""
+    names = df.columns
+
+    def rows(batches):
+        pack = zstandard.ZstdCompressor(level=1).compress
+        for batch in batches:
+            packed = [None if t is None else pack(t.encode("utf-8", "surrogatepass"))
+                      for t in batch.column(column).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(packed, pa.binary()) if c == column else batch.column(c) for c in names], names)
+
+    schema = StructType([StructField(f.name, BinaryType() if f.name == column else f.dataType) for f in df.schema])
+    return df.mapInArrow(rows, schema)
+
+
+def expanded(packed: bytes | None) -> str:
+    """The text of a value of ``compressed``; empty for null."""
+    return zstandard.ZstdDecompressor().decompress(packed).decode("utf-8", "surrogatepass") if packed else ""
