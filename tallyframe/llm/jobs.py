@@ -30,8 +30,8 @@ def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
 
 
 def training_order(spark: SparkSession, base: str) -> DataFrame:
-    """All documents as token sequences in shuffled order, in a new folder of
-    shards under the shared work folder; returns where each sequence lies."""
+    """All documents as token records in shuffled order, in a new folder of
+    shards under the shared work folder; returns each document's place."""
     return ordering.write_training_order(load_table(spark, base, "documents"), fresh_dir(spark, "training-order"), 2024)
 
 
