@@ -62,7 +62,8 @@ def containment(a: str, b: str) -> float:
 
 def merged(marks: list[str]) -> str:
     """The kept hashes of all texts together, after an empty digest."""
-    return ":" + np.unique(np.concatenate([_hashes(m) for m in marks])).tobytes().hex() if marks else ":"
+    found = np.unique(np.concatenate([_hashes(m) for m in marks])) if marks else np.zeros(0)
+    return ":" + found.astype(">u4").tobytes().hex()
 
 
 def with_next(docs: DataFrame) -> DataFrame:
