@@ -66,7 +66,8 @@ def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     lines = materialise(_lines(rows), "lines")
     rank = F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)), F.col("node"), F.col("nth"))
     again = lines.groupBy("digest").agg(F.min(rank).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    later = lines.join(again.select("digest", "first"), "digest").where(rank != F.col("first"))
+    later = lines.join(small_side(materialise(again.select("digest", "first"), "repeats")), "digest").where(
+        rank != F.col("first"))
     later = later.select("node", "line", "nth", "words").distinct()
     run = F.col("nth") - F.row_number().over(Window.partitionBy("node").orderBy("nth"))
     passages = (later.withColumn("run", run).groupBy("node", "run")

@@ -274,5 +274,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
         "digest", "n", F.coalesce("component", "first").alias("component"))
     rows = materialise(sets.select("node", "doc_id", "n", "digest").join(label, ["digest", "n"], "left")
                        .select("doc_id", "n", F.coalesce("component", "node").alias("component")), "components")
-    lowest = rows.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return rows.join(lowest, "component").select("doc_id", F.col("n").alias("n_shingles"), "component_id")
+    lowest = materialise(rows.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("size"))
+                         .where("size > 1"), "components")
+    return rows.join(small_side(lowest), "component", "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("size") > 1, F.col("component_id"))
+        .otherwise(F.col("doc_id")).alias("component_id"))
