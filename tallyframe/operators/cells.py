@@ -28,16 +28,16 @@ def newest_versions(cells: DataFrame, with_counts: bool = False) -> DataFrame:
     return out.select(*cols, *(["versions"] if with_counts else []))
 
 
-def unpivot_updates(wide: DataFrame, row_key: str, family: str, ts: int, seq_col: str | None = None,
+def unpivot_updates(wide: DataFrame, row_key: str, family: str, ts: int, seq_col: str,
                     value_cols: list[str] | None = None) -> DataFrame:
     """Turn a wide batch (one row per row key, one column per qualifier) into
-    cell writes under one explicit timestamp."""
+    cell writes under one explicit timestamp. ``seq_col`` holds the write order,
+    which decides between writes at the same timestamp, also across batches."""
     value_cols = value_cols or [c for c in wide.columns if c not in (row_key, seq_col)]
-    ids = [row_key] + ([seq_col] if seq_col else [])
-    long = wide.unpivot(ids, value_cols, "qualifier", "value").where(F.col("value").isNotNull())
+    long = wide.unpivot([row_key, seq_col], value_cols, "qualifier", "value").where(F.col("value").isNotNull())
     long = long.select(F.col(row_key).alias("row_key"), F.lit(family).alias("family"), "qualifier",
                        F.lit(ts).cast("bigint").alias("ts"),
-                       (F.col(seq_col) if seq_col else F.monotonically_increasing_id()).cast("bigint").alias("seq"),
+                       F.col(seq_col).cast("bigint").alias("seq"),
                        F.col("value").cast("string"))
     return long
 

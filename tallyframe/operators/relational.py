@@ -107,35 +107,36 @@ def _null_padded(df: DataFrame, other_cols: list[tuple[str, str]], order: list[s
     return df.select(*[pads.get(c, F.col(c)).alias(c) for c in order])
 
 
-def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> DataFrame:
-    """Keys holding at least ``share`` of the non-NULL rows of ``df``: at most
-    ``1 / share`` keys, so the result is small enough to broadcast."""
+def hot_keys(df: DataFrame, key: str, parts: int) -> DataFrame:
+    """Keys with more than an even share of the non-NULL rows of ``df`` over
+    ``parts`` tasks, so fewer than ``parts``, each with the number ``salts`` of
+    even shares that it fills."""
     counts = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("__hk")).agg(
         F.count(F.lit(1)).alias("__hn"))
-    total = counts.agg(F.sum("__hn")).scalar()
-    return counts.where(F.col("__hn") >= total * F.lit(share)).select("__hk")
+    share = F.col("__hn") * F.lit(parts) / counts.agg(F.sum("__hn")).scalar()
+    return counts.select("__hk", F.ceil(share).cast("int").alias("salts")).where("salts > 1")
 
 
 def _salted_equi_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str,
-                      salts: int, hot: list) -> DataFrame:
-    is_hot_left = F.col(left_key).isin(hot)
-    lh = left.withColumn("__salt", F.when(is_hot_left, F.floor(F.rand(29) * salts)).otherwise(F.lit(0)).cast("int"))
-    spread = F.when(F.col(right_key).isin(hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    rh = right.withColumn("__salt", F.explode(spread))
+                      hot: DataFrame) -> DataFrame:
+    hot = F.broadcast(hot)
+    one = F.coalesce("salts", F.lit(1))
+    lh = (left.join(hot, left[left_key] == hot["__hk"], "left")
+          .withColumn("__salt", F.floor(F.rand(29) * one).cast("int")).select(*left.columns, "__salt"))
+    rh = (right.join(hot, right[right_key] == hot["__hk"], "left")
+          .withColumn("__salt", F.explode(F.sequence(F.lit(0), one - 1))).select(*right.columns, "__salt"))
     cond = (lh[left_key] == rh[right_key]) & (lh["__salt"] == rh["__salt"])
     return lh.join(rh, cond, how).drop(lh["__salt"]).drop(rh["__salt"])
 
 
 def join_on_key(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                how: str = "inner", salts: int = 0, hot_share: float = 0.01) -> DataFrame:
+                how: str = "inner", parts: int | None = None) -> DataFrame:
     """Equi-join keeping both key columns; NULL keys never match.
 
-    With ``salts > 1``, left keys holding at least ``hot_share`` of the left
-    rows are found first (at most ``1 / hot_share`` keys, fetched as a short
-    list) and split: each of their left rows gets a random salt in
-    ``[0, salts)`` and their right rows are repeated once per salt, so a hot
-    key's pairs are produced by ``salts`` tasks. Other keys join as usual,
-    and without hot keys the join is a plain one.
+    With ``parts``, the number of tasks to spread the join over, every left key
+    with more than an even share of the left rows is split into as many salts as
+    it fills shares, and its right rows are repeated once per salt. The hot keys
+    are fewer than ``parts`` and are broadcast.
 
     Right and full joins are built as the inner (or left) join plus the
     unmatched right rows, found with an anti join against the distinct left
@@ -144,12 +145,8 @@ def join_on_key(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     if how not in ("inner", "left", "right", "full"):
         raise ValueError(f"unsupported join type {how!r}")
     base_how = "inner" if how in ("inner", "right") else "left"
-    hot = []
-    if salts > 1:
-        limit = int(1 / hot_share) + 1
-        hot = [r["__hk"] for r in hot_keys(left, left_key, hot_share).limit(limit).collect()]
-    if hot:
-        matched = _salted_equi_join(left, right, left_key, right_key, base_how, salts, hot)
+    if parts:
+        matched = _salted_equi_join(left, right, left_key, right_key, base_how, hot_keys(left, left_key, parts))
     else:
         matched = left.join(right, left[left_key] == right[right_key], base_how)
     matched = matched.select(*left.columns, *right.columns)

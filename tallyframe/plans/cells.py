@@ -60,9 +60,8 @@ def cells_apply_batches(spark: SparkSession, base: str, state_dir: str | None =
     completed round."""
     updates = cell_updates(spark, base)
     start = cl.newest_versions(cell_versions(spark, base))
-    rounds = seq_batches(updates, batches)
-    return apply_in_rounds(spark, state_dir or job_base(spark, "cells_apply_batches"), start, rounds,
-                           cl.cells_put)
+    state_dir = state_dir or job_base(spark, "cells_apply_batches")
+    return apply_in_rounds(spark, state_dir, start, seq_batches(updates, batches, state_dir), cl.cells_put)
 
 
 def cells_version_history(spark: SparkSession, base: str) -> DataFrame:

@@ -10,12 +10,12 @@ from tallyframe.operators import text as tx
 from tallyframe.operators.ranking import top_k
 from tallyframe.plans.jobs import new_run
 from tallyframe.sources.sinks import write_delimited
-from tallyframe.sources.tables import balanced, load_table
-from tallyframe.sources.text import read_delimited, read_lines
+from tallyframe.sources.tables import load_table
+from tallyframe.sources.text import read_delimited
 
 
 def corpus_lines(spark: SparkSession, base: str) -> DataFrame:
-    return balanced(load_table(spark, base, "corpus_lines"))
+    return load_table(spark, base, "corpus_lines")
 
 
 def word_count_then_top_k(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
@@ -45,7 +45,7 @@ def distinct_tokens_job(spark: SparkSession, base: str, out: str | None = None)
     out = out or new_run(spark, "distinct_tokens_job")
     tokens = tx.distinct_tokens(corpus_lines(spark, base).select("line"))
     tokens.write.mode("errorifexists").text(out)
-    return read_lines(spark, out).select(F.col("line").alias("token"))
+    return spark.read.option("lineSep", "\n").text(out).select(F.col("value").alias("token"))
 
 
 def corpus_file_stats(spark: SparkSession, base: str) -> DataFrame:

@@ -20,7 +20,7 @@ from tallyframe.operators.text import term_counts
 from tallyframe.plans.jobs import run_concurrently
 from tallyframe.session import fresh_dir
 from tallyframe.sources.sinks import write_delimited
-from tallyframe.sources.tables import balanced, load_table
+from tallyframe.sources.tables import load_table
 from tallyframe.sources.text import read_delimited
 
 USERNAME_TEXT = r"^[0-9A-F]{16}\z"
@@ -53,12 +53,8 @@ def user_query_bags(spark: SparkSession, base: str) -> DataFrame:
 
 def flatten_user_bags(spark: SparkSession, base: str) -> DataFrame:
     """The user bags flattened back to one row per element beside its group
-    key. The groups are kept as (element, multiplicity) rows, so no group is
-    ever gathered into one row before it is expanded again."""
-    pairs = user_query_pairs(spark, base)
-    counted = pairs.groupBy("username", "query").agg(F.count(F.lit(1)).alias("__m"))
-    return rel.expand_counts(counted, "__m").select(
-        F.col("username").alias("group_username"), "username", "query")
+    key: the pairs themselves, so nothing is grouped or moved."""
+    return user_query_pairs(spark, base).select(F.col("username").alias("group_username"), "username", "query")
 
 
 def searches_per_user(spark: SparkSession, base: str) -> DataFrame:
@@ -82,15 +78,11 @@ def distinct_log_rows(spark: SparkSession, base: str) -> DataFrame:
     return rel.distinct_rows(search_log(spark, base))
 
 
-# Salts for users holding at least 1% of the main log (one user holds about a
-# tenth of it), so their many-to-many pairs are produced by many tasks.
-JOIN_SALTS = 16
-
-
-def _join(spark: SparkSession, base: str, how: str, salts: int = JOIN_SALTS) -> DataFrame:
+def _join(spark: SparkSession, base: str, how: str, split_hot: bool = True) -> DataFrame:
     left = rel.prefixed(search_log(spark, base), "l_")
     right = rel.prefixed(search_log2(spark, base), "r_")
-    return rel.join_on_key(left, right, "l_username", "r_username", how, salts=salts)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions")) if split_hot else None
+    return rel.join_on_key(left, right, "l_username", "r_username", how, parts=parts)
 
 
 def log_join_inner(spark: SparkSession, base: str) -> DataFrame:
@@ -116,7 +108,7 @@ def log_join_full(spark: SparkSession, base: str) -> DataFrame:
 def log_join_left_first10(spark: SparkSession, base: str) -> DataFrame:
     """Any ten rows of the left outer join. The limit reaches the left input,
     so only a few left rows are joined and no hot key needs splitting."""
-    return limit_rows(_join(spark, base, "left", salts=0), 10)
+    return limit_rows(_join(spark, base, "left", split_hot=False), 10)
 
 
 def log_cogroup(spark: SparkSession, base: str) -> DataFrame:
@@ -160,7 +152,7 @@ def user_activity_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def query_term_counts(spark: SparkSession, base: str) -> DataFrame:
     """Occurrences of each query term and the distinct users using it."""
-    return term_counts(balanced(search_log(spark, base)), "query", "username", "term")
+    return term_counts(search_log(spark, base), "query", "username", "term")
 
 
 def top_queries_per_hour(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
@@ -202,7 +194,7 @@ def phrase_popularity(spark: SparkSession, base: str) -> DataFrame:
     """One- and two-word phrases unusually popular at some hour of the day."""
     log = (search_log(spark, base).where(F.col("username").isNotNull() & F.col("query").isNotNull())
            .withColumn("hour", log_hour("time")).where(F.col("hour").isNotNull()))
-    return popular_phrases(balanced(log), "username", "hour", "query")
+    return popular_phrases(log, "username", "hour", "query")
 
 
 def approx_distinct_users_per_query(spark: SparkSession, base: str) -> DataFrame:
@@ -378,12 +370,8 @@ def delimited_log_round_trip(spark: SparkSession, base: str, out: str | None = N
     break cannot be written as one field and fails the job."""
     log = search_log(spark, base)
     names = ["username", "time", "query"]
-    checked = log.select(*[
-        F.when(F.col(c).rlike("[\\t\\n\\r]"),
-               F.raise_error(F.concat(F.lit(f"{c} holds a tab or line break: "), F.col(c))))
-        .otherwise(F.col(c)).alias(c) for c in names])
     out = out or fresh_dir(spark, "delimited_log_round_trip")
-    write_delimited(checked, out)
+    write_delimited(log.select(*names), out)
     return read_delimited(spark, out, names)
 
 

@@ -9,22 +9,6 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def balanced(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session has cores
-    (a small file with one row group) over all cores, so costly per-row work
-    before the first shuffle (tokenizing, JSON parsing) runs in parallel.
-    Large inputs already split into many partitions and are left as they are.
-    Columns are pruned before the spread, so only the columns used move."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if partitions >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(base_dir, name))

@@ -46,12 +46,12 @@ def read_delimited(spark: SparkSession, path: str, names, sep: str = "\t") -> Da
 
 
 def json_records(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
-    """Parse lines into ``fields`` (map of top-level keys to variants) and
-    ``record`` (map of keys to text); lines that are not exactly one JSON
-    object are dropped."""
+    """Parse lines into ``fields`` (map of top-level keys to text, NULL for JSON
+    null) and ``record`` (the same with ''), beside the line itself as
+    ``source``; lines that are not exactly one JSON object are dropped."""
     keep = keep if keep is not None else [c for c in lines.columns if c != line_col]
-    parsed = with_fields(lines.select(*keep, F.col(line_col).alias("__line")), "__line", "fields")
-    parsed = parsed.where(F.col("fields").isNotNull()).drop("__line")
+    parsed = with_fields(lines.select(*keep, F.col(line_col).alias("source")), "source", "fields")
+    parsed = parsed.where(F.col("fields").isNotNull())
     return parsed.withColumn("record", fields_as_text("fields"))
 
 

@@ -25,7 +25,7 @@ from tallyframe.plans.corpus import WORD_COUNT_JOB_SQL
 from tallyframe.plans.feed import KEYWORD_MOOD_JOB_SQL
 from tallyframe.plans.search_log import DISTINCT_LOG_ROWS_SQL, _log_time_sql
 from tallyframe.session import fresh_dir
-from tallyframe.sources.tables import balanced, load_table
+from tallyframe.sources.tables import load_table
 from tallyframe.streaming.sinks import BatchLog, run_available, stream_table, summed
 from tallyframe.tables import SnapshotTable
 
@@ -90,7 +90,7 @@ _QUARANTINE = StructType([StructField("path", StringType()), StructField("line_n
 def _parsed(batch: DataFrame) -> DataFrame:
     """The batch with ``fields`` (NULL for lines that are not JSON objects),
     parsed once and kept for the outputs derived from it."""
-    return with_fields(balanced(batch.select("path", "line_no", "line")), "line", "fields").persist()
+    return with_fields(batch.select("path", "line_no", "line"), "line", "fields").persist()
 
 
 def _quarantined(parsed: DataFrame) -> DataFrame:
@@ -98,7 +98,8 @@ def _quarantined(parsed: DataFrame) -> DataFrame:
 
 
 def _records(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("fields").isNotNull()).withColumn("record", fields_as_text("fields"))
+    return parsed.where(F.col("fields").isNotNull()).withColumns(
+        {"record": fields_as_text("fields"), "source": F.col("line")})
 
 
 def stream_keyword_mood_counts(spark: SparkSession, base: str, state_dir: str | None = None,

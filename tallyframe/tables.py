@@ -59,12 +59,19 @@ class SnapshotTable:
         return version
 
 
-def seq_batches(updates: DataFrame, batches: int, seq_col: str = "seq",
+def seq_batches(updates: DataFrame, batches: int, state_dir: str, seq_col: str = "seq",
                 accuracy: int = 100_000) -> list[DataFrame]:
     """Cut ``updates`` into ``batches`` consecutive ``seq`` ranges holding
-    nearly equal numbers of rows, using approximate quantiles of ``seq``."""
-    probs = [i / batches for i in range(1, batches)]
-    bounds = updates.agg(F.percentile_approx(seq_col, probs, accuracy).alias("q")).first()["q"] if probs else []
+    nearly equal numbers of rows, using approximate quantiles of ``seq``. The
+    bounds are stored in ``state_dir`` and used again by a run that resumes, as
+    they would vary with the way rows are spread over tasks."""
+    probs, path = [i / batches for i in range(1, batches)], f"{state_dir.rstrip('/')}/bounds-{batches}"
+    known = fs.read_text(updates.sparkSession, path)
+    if known is None:
+        found = updates.agg(F.percentile_approx(seq_col, probs, accuracy).alias("q")).first()["q"] if probs else []
+        known = ",".join(map(str, found or []))
+        fs.write_text(updates.sparkSession, path, known)
+    bounds = [int(b) for b in known.split(",") if b]
     edges = [None, *sorted(set(bounds or [])), None]
     out = []
     for lo, hi in zip(edges, edges[1:]):

@@ -139,9 +139,11 @@ def test_cells_apply_batches_resumes(spark, data_root, scratch):
     base = f"{data_root}/odd"
     state = os.path.join(scratch, "rounds")
     start = newest_versions(cell_versions(spark, base))
-    batches = seq_batches(cell_updates(spark, base), 8)
+    updates = cell_updates(spark, base)
+    batches = seq_batches(updates, 8, state)
     # A run that stopped after round 3, then the full run resuming from round 4.
     apply_in_rounds(spark, state, start, batches[:3], cells_put)
+    batches = seq_batches(updates.where("seq % 3 = 0").unionByName(updates.where("seq % 3 <> 0")), 8, state)
     resumed = sorted(tuple(r) for r in apply_in_rounds(spark, state, start, batches, cells_put).collect())
     rounds = sorted(n for n in os.listdir(state) if n.startswith("round="))
     assert rounds == [f"round={i}" for i in range(9)]

@@ -40,7 +40,7 @@ def parsed(spark, lines):
     df = one_col(spark, lines, "line")
     fields = json_object_fields("line")
     return df.select("line", fields_as_text(fields).alias("record"),
-                     string_field(fields, "keyword").alias("kw")).collect()
+                     string_field("line", fields, "keyword").alias("kw")).collect()
 
 
 def test_json_objects_values(spark):
@@ -57,6 +57,17 @@ def test_json_duplicate_key_last_wins(spark):
     assert rows[2].kw == "happy"
 
 
+def test_json_keeps_nested_repeats_and_long_values(spark):
+    # Made-up records at and beyond the limits of common parsers.
+    digits = "7" * 1200
+    rows = parsed(spark, ['{"keyword":"happy","meta":{"a":1,"a":2}}', f'{{"keyword":"x","n":{digits}}}',
+                          '{"keyword":{"a":1,"a":2}}', '{"keyword":"' + "y" * 30_000_000 + '"}'])
+    assert rows[0].kw == "happy" and set(rows[0].record) == {"keyword", "meta"}
+    assert rows[1].record["n"] == digits
+    assert rows[2].kw is None and rows[2].record is not None
+    assert len(rows[3].kw) == len(rows[3].record["keyword"]) == 30_000_000
+
+
 def test_json_rejects_non_objects(spark):
     # Deliberately malformed lines, made up for the test.
     bad = ["{bad", "", "[1]", "[{\"a\":1}]", '"s"', "5", "{'a':'b'}", '{"a":1} x', '{"a":1}{"b":2}',

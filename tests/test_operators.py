@@ -61,10 +61,16 @@ def test_salted_join_equals_plain_join(spark, how):
     left = spark.createDataFrame(left_rows, "l_k string, l_v int").repartition(3)
     right = spark.createDataFrame(right_rows, "r_k string, r_v int")
     plain = Counter(tuple(r) for r in rel.join_on_key(left, right, "l_k", "r_k", how).collect())
-    salted = rel.join_on_key(left, right, "l_k", "r_k", how, salts=8)
+    salted = rel.join_on_key(left, right, "l_k", "r_k", how, parts=8)
     assert salted.columns == ["l_k", "l_v", "r_k", "r_v"]
     assert Counter(tuple(r) for r in salted.collect()) == plain
-    assert [r["__hk"] for r in rel.hot_keys(left, "l_k").collect()] == ["hot"]
+    assert [tuple(r) for r in rel.hot_keys(left, "l_k", 8).collect()] == [("hot", 8)]
+
+
+def test_salts_follow_the_share_of_a_key(spark):
+    rows = [("half",)] * 500 + [("small",)] * 20 + [(str(i),) for i in range(480)]
+    salts = dict(tuple(r) for r in rel.hot_keys(spark.createDataFrame(rows, "k string"), "k", 100).collect())
+    assert salts == {"half": 50, "small": 2}
 
 
 def test_right_join_rows(spark):
@@ -190,8 +196,9 @@ def test_cells_get_absent_is_null(spark):
 
 
 def test_unpivot_updates(spark):
-    wide = spark.createDataFrame([("1", "a", None), ("2", "b", "c")], "row_key string, q1 string, q2 string")
-    long = cl.unpivot_updates(wide, "row_key", "n", 7)
+    wide = spark.createDataFrame([("1", 1, "a", None), ("2", 2, "b", "c")],
+                                 "row_key string, at long, q1 string, q2 string")
+    long = cl.unpivot_updates(wide, "row_key", "n", 7, "at")
     assert sorted((r.row_key, r.qualifier, r.value, r.ts) for r in long.collect()) == [
         ("1", "q1", "a", 7), ("2", "q1", "b", 7), ("2", "q2", "c", 7)]
 

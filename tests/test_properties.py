@@ -90,7 +90,7 @@ def python_object(line):
 def test_strict_json_matches_python(spark, lines):
     df = with_fields(spark.createDataFrame([(x,) for x in lines], "line string"), "line", "fields")
     rows = df.select("line", fields_as_text("fields").alias("record"),
-                     string_field("fields", "keyword").alias("kw")).collect()
+                     string_field("line", "fields", "keyword").alias("kw")).collect()
     for r in rows:
         obj = python_object(r.line)
         if obj is None:
