@@ -1,9 +1,8 @@
 """Streaming forms of the counting, deduplication, record and cell jobs.
 
-Counting jobs are stateless micro-batches: each batch's partial counts go to
-a :class:`BatchLog`, and the result table is their sum, so late rows revise
-their window or key whenever they arrive and no state grows with the key
-space. Deduplication keeps the seen rows in Spark's state store and appends
+Counting jobs add each micro-batch's counts to :class:`RunningCounts`, so late
+rows revise their window or key whenever they arrive. :func:`current_counts`
+reads the counts between batches. Deduplication keeps the seen rows in Spark's state store and appends
 each new row once through the exactly-once file sink. Cell writes are merged
 into a snapshot table batch by batch.
 """
@@ -12,21 +11,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import IntegerType, LongType, MapType, StringType, StructField, StructType, TimestampType
 
 from tallyframe.functions.json import fields_as_text, with_fields
-from tallyframe.functions.times import parse_log_time, truncate_to_hour
+from tallyframe.functions.times import log_hour, parse_log_time, truncate_to_hour
 from tallyframe.operators import cells as cl
 from tallyframe.operators import text as tx
+from tallyframe.operators.ranking import top_k_per_group
 from tallyframe.operators.records import keyword_counts
 from tallyframe.plans import feed
 from tallyframe.plans.cells import CELLS_PUT_JOB_SQL
 from tallyframe.plans.corpus import WORD_COUNT_JOB_SQL
 from tallyframe.plans.feed import KEYWORD_MOOD_JOB_SQL
-from tallyframe.plans.search_log import DISTINCT_LOG_ROWS_SQL, _log_time_sql
+from tallyframe.plans.search_log import DISTINCT_LOG_ROWS_SQL, TOP_QUERIES_PER_HOUR_SQL, _log_time_sql
 from tallyframe.session import fresh_dir
 from tallyframe.sources.tables import load_table
-from tallyframe.streaming.sinks import BatchLog, run_available, stream_table, summed
+from tallyframe.streaming.sinks import BatchLog, RunningCounts, run_available, stream_table
 from tallyframe.tables import SnapshotTable
 
 
@@ -34,23 +34,37 @@ def _state(spark: SparkSession, state_dir: str | None, name: str) -> str:
     return (state_dir or fresh_dir(spark, name)).rstrip("/")
 
 
+WORD = [StructField("word", StringType())]
+USER = [StructField("username", StringType())]
+LABEL = [StructField("label", StringType())]
+HOUR = [StructField("hour", IntegerType()), StructField("query", StringType())]
+WINDOW = [StructField("window_start", TimestampType()), StructField("query", StringType())]
+
+
+def current_counts(spark: SparkSession, state_dir: str, keys: list[StructField]) -> DataFrame:
+    """The counts that a counting job has in ``state_dir`` after its last batch;
+    ``keys`` is the job's ``WORD``, ``USER``, ``LABEL``, ``HOUR`` or ``WINDOW``."""
+    return RunningCounts(spark, f"{state_dir.rstrip('/')}/counts", keys).read()
+
+
 def _counting_job(spark: SparkSession, base: str, table: str, state: str, keys: list[StructField],
-                  partial, max_files_per_trigger: int | None) -> DataFrame:
-    log = BatchLog(spark, f"{state}/partials")
-    schema = StructType(keys + [StructField("n", LongType())])
+                  partial, max_files_per_trigger: int | None, publish=None) -> DataFrame:
+    counts = RunningCounts(spark, f"{state}/counts", keys)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log.write(partial(batch), batch_id)
+        counts.add(partial(batch), batch_id)
+        if publish:
+            publish(counts.read())
 
     run_available(stream_table(spark, base, table, max_files_per_trigger), handle, f"{state}/checkpoint")
-    return summed(log, schema, [k.name for k in keys], "n")
+    return counts.read()
 
 
 def stream_word_count(spark: SparkSession, base: str, state_dir: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Running token counts over arriving corpus lines."""
     state = _state(spark, state_dir, "stream_word_count")
-    return _counting_job(spark, base, "corpus_lines", state, [StructField("word", StringType())],
+    return _counting_job(spark, base, "corpus_lines", state, WORD,
                          lambda b: tx.word_count(b.select("line")), max_files_per_trigger)
 
 
@@ -63,7 +77,7 @@ def stream_searches_per_user(spark: SparkSession, base: str, state_dir: str | No
         rows = b.where(F.col("query").isNotNull() & F.col("username").isNotNull())
         return rows.groupBy("username").agg(F.count(F.lit(1)).alias("n"))
 
-    return _counting_job(spark, base, "search_log", state, [StructField("username", StringType())],
+    return _counting_job(spark, base, "search_log", state, USER,
                          partial, max_files_per_trigger)
 
 
@@ -79,8 +93,28 @@ def stream_hourly_query_counts(spark: SparkSession, base: str, state_dir: str |
                 .where(F.col("window_start").isNotNull()))
         return rows.groupBy("window_start", "query").agg(F.count(F.lit(1)).alias("n"))
 
-    keys = [StructField("window_start", TimestampType()), StructField("query", StringType())]
-    return _counting_job(spark, base, "search_log", state, keys, partial, max_files_per_trigger)
+    return _counting_job(spark, base, "search_log", state, WINDOW, partial, max_files_per_trigger)
+
+
+def stream_top_queries_per_hour(spark: SparkSession, base: str, state_dir: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """The five most frequent exact queries of each hour of the day. After each
+    batch the ranking is published as the next snapshot of ``<state>/top``, so
+    late rows revise their hour."""
+    state = _state(spark, state_dir, "stream_top_queries_per_hour")
+    top = SnapshotTable(spark, f"{state}/top")
+
+    def partial(b: DataFrame) -> DataFrame:
+        rows = b.where("query IS NOT NULL").withColumn("hour", log_hour("time")).where("hour IS NOT NULL")
+        return rows.groupBy("hour", "query").agg(F.count(F.lit(1)).alias("n"))
+
+    def ranked(counts: DataFrame) -> DataFrame:
+        first = top_k_per_group(counts, ["hour"], [F.col("n").desc(), F.col("query").asc()], 5)
+        return first.select("hour", "rank", "query", "n")
+
+    counts = _counting_job(spark, base, "search_log", state, HOUR, partial, max_files_per_trigger,
+                           publish=lambda current: top.publish(ranked(current).coalesce(1)))
+    return top.read() if top.exists() else ranked(counts)
 
 
 _QUARANTINE = StructType([StructField("path", StringType()), StructField("line_no", LongType()),
@@ -107,21 +141,20 @@ def stream_keyword_mood_counts(spark: SparkSession, base: str, state_dir: str |
     """Running happy/sad counts of arriving feed lines; lines that are not
     JSON objects go to ``<state>/quarantine``."""
     state = _state(spark, state_dir, "stream_keyword_mood_counts")
-    counts = BatchLog(spark, f"{state}/partials")
+    counts = RunningCounts(spark, f"{state}/counts", LABEL)
     quarantine = BatchLog(spark, f"{state}/quarantine")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = _parsed(batch)
         try:
-            counts.write(keyword_counts(_records(parsed).select("record")), batch_id)
+            counts.add(keyword_counts(_records(parsed).select("record")), batch_id)
             quarantine.write(_quarantined(parsed), batch_id)
         finally:
             parsed.unpersist()
 
     run_available(stream_table(spark, base, "keyword_feed", max_files_per_trigger), handle,
                   f"{state}/checkpoint")
-    schema = StructType([StructField("label", StringType()), StructField("n", LongType())])
-    return summed(counts, schema, ["label"], "n")
+    return counts.read()
 
 
 def stream_feed_records(spark: SparkSession, base: str, state_dir: str | None = None,
@@ -183,6 +216,7 @@ def stream_cells_upsert(spark: SparkSession, base: str, state_dir: str | None =
 # Reference SQL: once every row has arrived, each stream equals its batch job.
 STREAM_WORD_COUNT_SQL = WORD_COUNT_JOB_SQL
 STREAM_KEYWORD_MOOD_COUNTS_SQL = KEYWORD_MOOD_JOB_SQL
+STREAM_TOP_QUERIES_PER_HOUR_SQL = TOP_QUERIES_PER_HOUR_SQL
 STREAM_LOG_DEDUP_SQL = DISTINCT_LOG_ROWS_SQL
 STREAM_CELLS_UPSERT_SQL = CELLS_PUT_JOB_SQL
 STREAM_SEARCHES_PER_USER_SQL = """

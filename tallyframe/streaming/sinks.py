@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyframe import fs
 from tallyframe.sources.tables import table_path
@@ -49,10 +49,13 @@ class BatchLog:
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("errorifexists").parquet(fs.new_attempt(f"{self.path}/batch={batch_id}"))
 
-    def committed(self) -> list[str]:
+    def batches(self) -> list[int]:
         names = fs.list_names(self.spark, self.path)
-        dirs = [f"{self.path}/{n}" for n in names if n.startswith("batch=")]
-        attempts = [fs.committed_attempt(self.spark, d) for d in dirs]
+        return sorted(int(n.removeprefix("batch=")) for n in names if n.startswith("batch="))
+
+    def committed(self, after: int = -1) -> list[str]:
+        """One committed attempt of each batch later than ``after``."""
+        attempts = [fs.committed_attempt(self.spark, f"{self.path}/batch={i}") for i in self.batches() if i > after]
         return [a for a in attempts if a is not None]
 
     def read(self, schema: StructType) -> DataFrame:
@@ -62,6 +65,32 @@ class BatchLog:
         return self.spark.read.schema(schema).parquet(*paths)
 
 
-def summed(log: BatchLog, schema: StructType, keys: list[str], value: str) -> DataFrame:
-    """Current totals: per-batch partial counts summed per key."""
-    return log.read(schema).groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
+class RunningCounts:
+    """Counts per key over all batches so far: ``keys`` and ``n``. Each batch adds
+    its own counts, and every ``merge_every`` batches all are merged into one
+    table, so reading touches few folders however many batches there were. Any
+    process can read the current counts from ``path`` between batches."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[StructField], merge_every: int = 16):
+        self.schema = StructType([*keys, StructField("n", LongType())])
+        self.keys = [k.name for k in keys]
+        self.added = BatchLog(spark, f"{path}/added")
+        self.merged = BatchLog(spark, f"{path}/merged")
+        self.merge_every = merge_every
+
+    def add(self, counts: DataFrame, batch_id: int) -> None:
+        self.added.write(counts, batch_id)
+        if (batch_id + 1) % self.merge_every == 0:
+            self.merged.write(self.read(), batch_id)
+
+    def paths(self) -> list[str]:
+        for last in reversed(self.merged.batches()):
+            whole = fs.committed_attempt(self.merged.spark, f"{self.merged.path}/batch={last}")
+            if whole:
+                return [whole, *self.added.committed(after=last)]
+        return self.added.committed()
+
+    def read(self) -> DataFrame:
+        paths, spark = self.paths(), self.added.spark
+        rows = spark.read.schema(self.schema).parquet(*paths) if paths else spark.createDataFrame([], self.schema)
+        return rows.groupBy(*self.keys).agg(F.sum("n").alias("n"))

@@ -8,6 +8,8 @@ import pytest
 
 from tallyframe.plans import cells, corpus, feed, search_log
 from tallyframe.streaming import jobs
+from tallyframe.streaming.log_import import import_search_log, rejected_searches
+from tallyframe.streaming.sinks import RunningCounts
 from tests.helpers import assert_same_rows, rows_of_spark
 
 
@@ -29,6 +31,7 @@ CASES = [
     ("stream_word_count", "corpus_lines", lambda s, b: corpus.word_count_job(s, b)),
     ("stream_searches_per_user", "search_log",
      lambda s, b: search_log.searches_per_user(s, b).where("username IS NOT NULL")),
+    ("stream_top_queries_per_hour", "search_log", lambda s, b: search_log.top_queries_per_hour(s, b)),
     ("stream_keyword_mood_counts", "keyword_feed", lambda s, b: feed.keyword_mood_job(s, b)),
     ("stream_log_dedup", "search_log", lambda s, b: search_log.distinct_log_rows(s, b)),
     ("stream_feed_records", "keyword_feed", lambda s, b: feed.json_records_table(s, b)),
@@ -80,13 +83,30 @@ def test_cells_upsert_stream_equals_put(spark, data_root, scratch):
 
 
 def test_replayed_batch_is_not_counted_twice(spark, scratch):
-    from tallyframe.streaming.sinks import BatchLog, summed
-    from pyspark.sql.types import LongType, StringType, StructField, StructType
-    log = BatchLog(spark, os.path.join(scratch, "log"))
-    df = spark.createDataFrame([("a", 2)], "k string, n bigint")
-    log.write(df, 0)
-    log.write(df, 0)
-    log.write(df, 1)
-    assert len(log.committed()) == 2
-    schema = StructType([StructField("k", StringType()), StructField("n", LongType())])
-    assert [tuple(r) for r in summed(log, schema, ["k"], "n").collect()] == [("a", 4)]
+    counts = RunningCounts(spark, scratch, jobs.WORD, merge_every=2)
+    df = spark.createDataFrame([("a", 2)], "word string, n bigint")
+    for batch in (0, 0, 1, 1, 2):
+        counts.add(df, batch)
+    assert [tuple(r) for r in counts.read().collect()] == [("a", 6)]
+
+
+def test_counts_are_read_from_few_folders(spark, scratch):
+    df = spark.createDataFrame([("a", 1)], "word string, n bigint").coalesce(1)
+    counts = RunningCounts(spark, f"{scratch}/counts", jobs.WORD, merge_every=4)
+    for batch in range(11):
+        counts.add(df, batch)
+    assert len(counts.paths()) == 4
+    assert [tuple(r) for r in jobs.current_counts(spark, scratch, jobs.WORD).collect()] == [("a", 11)]
+
+
+def test_log_import_takes_each_file_once(spark, scratch):
+    write = lambda rows, name: spark.createDataFrame(rows, "value string").coalesce(1).write.text(f"{scratch}/raw/{name}")
+    # Made-up log lines for this test.
+    write([("A\t260302000001\tred shoes",), ("\t260303000000\t",), ("B\t260399000000\tx",)], "day=1")
+    first = import_search_log(spark, f"{scratch}/raw/*", f"{scratch}/table")
+    again = import_search_log(spark, f"{scratch}/raw/*", f"{scratch}/table")
+    assert rows_of_spark(first) == rows_of_spark(again) and first.count() == 2
+    write([("C\t260302000001\tblue shoes",)], "day=2")
+    more = import_search_log(spark, f"{scratch}/raw/*", f"{scratch}/table")
+    assert more.where("day = DATE'2026-03-02'").count() == 2 and more.count() == 3
+    assert [r.username for r in rejected_searches(spark, f"{scratch}/table").collect()] == ["B"]
