@@ -49,6 +49,11 @@ def _utc_parts(col) -> tuple[Column, Column]:
     return F.date_from_unix_date(day.cast("int")), seconds
 
 
+def utc_date(col) -> Column:
+    """The UTC calendar date of an instant, whatever the session zone."""
+    return _utc_parts(col)[0]
+
+
 def _two(c: Column) -> Column:
     return F.lpad(c.cast("string"), 2, "0")
 

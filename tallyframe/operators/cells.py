@@ -47,6 +47,21 @@ def cells_put(cells: DataFrame, updates: DataFrame) -> DataFrame:
     return newest_versions(cells.select(*COLUMNS).unionByName(updates.select(*COLUMNS)))
 
 
+def cell_changes(cells: DataFrame, updates: DataFrame) -> DataFrame:
+    """What ``updates`` change in ``cells``: per written cell ``change`` ('added',
+    'changed' or 'same'), ``old_value``, ``new_value`` and the number of
+    ``writes``."""
+    version = F.struct("ts", "seq", "value")
+    both = cells.select(*CELL, version.alias("old"), version.alias("any"), F.lit(0).alias("write")).unionByName(
+        updates.select(*CELL, version.alias("any"), F.lit(1).alias("write")), allowMissingColumns=True)
+    newest = both.groupBy(*CELL).agg(F.max("old").alias("old"), F.max("any").alias("new"),
+                                     F.sum("write").alias("writes")).where("writes > 0")
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("old.value").eqNullSafe(F.col("new.value")), "same")
+              .otherwise("changed"))
+    return newest.select(*CELL, change.alias("change"), F.col("old.value").alias("old_value"),
+                         F.col("new.value").alias("new_value"), "writes")
+
+
 def _column_filter(columns: list[tuple[str, str]]):
     cond = None
     for family, qualifier in columns:

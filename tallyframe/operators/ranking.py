@@ -18,6 +18,8 @@ from tallyframe.session import shared_dir
 _PID = "__pid"
 _IDX = "__idx"
 _TIE = "__tie"
+#: Consecutive positions of one group that one task handles together.
+BLOCK = 100_000
 
 
 def _order(cols) -> list[Column]:
@@ -58,19 +60,20 @@ def with_position(df: DataFrame, order_by, pos_col: str = "pos",
 
 def number_within_groups(numbered: DataFrame, groups: list[str], pos_col: str = "pos") -> DataFrame:
     """Turn global positions of a frame sorted by ``groups`` first into
-    positions within each group."""
+    positions within each group. Rows meet their group's start by blocks of
+    positions, so a large group is spread over many tasks."""
     if not groups:
         return numbered
-    renamed = {g: f"__g{i}" for i, g in enumerate(groups)}
-    starts = numbered.groupBy(*[F.col(g).alias(renamed[g]) for g in groups]).agg(
-        F.min(pos_col).alias("__start"))
-    cond = None
-    for g in groups:
-        c = F.col(g).eqNullSafe(F.col(renamed[g]))
-        cond = c if cond is None else cond & c
-    joined = numbered.join(starts, cond).withColumn(
-        pos_col, F.col(pos_col) - F.col("__start") + F.lit(1))
-    return joined.drop("__start", *renamed.values())
+    names = [f"__g{i}" for i in range(len(groups))]
+    block = F.floor(F.col(pos_col) / BLOCK)
+    starts = (numbered.groupBy(*[F.col(g).alias(n) for g, n in zip(groups, names)], block.alias("__block"))
+              .agg(F.min(pos_col).alias("__start"))
+              .withColumn("__start", F.min("__start").over(Window.partitionBy(*names))))
+    cond = block == F.col("__block")
+    for g, n in zip(groups, names):
+        cond = cond & F.col(g).eqNullSafe(F.col(n))
+    return (numbered.join(starts, cond).withColumn(pos_col, F.col(pos_col) - F.col("__start") + F.lit(1))
+            .drop("__start", "__block", *names))
 
 
 def top_k(df: DataFrame, order_by, k: int, rank_col: str = "rank") -> DataFrame:

@@ -12,7 +12,7 @@ so its size is bounded by the partition count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.ranking import sorted_materialised
@@ -20,25 +20,46 @@ from tallyframe.operators.ranking import sorted_materialised
 _PID = "__pid"
 
 
+def with_previous(df: DataFrame, order: list[str]) -> DataFrame:
+    """``df`` range-sorted by the columns ``order``, with ``__prev``: their values
+    in the row before (NULL for the first row), and ``__pid``/``__ord``, the
+    row's partition and place in it."""
+    indexed = (sorted_materialised(df, order).withColumn(_PID, F.spark_partition_id())
+               .withColumn("__ord", F.monotonically_increasing_id()))
+    row = F.struct(*order)
+    in_part = Window.partitionBy(_PID).orderBy("__ord")
+    last = indexed.groupBy(_PID).agg(F.max_by(row, "__ord").alias("__last"))
+    carry = last.select(_PID, F.lag("__last").over(Window.orderBy(_PID)).alias("__carry"))
+    return (indexed.withColumn("__prev", F.lag(row).over(in_part)).join(F.broadcast(carry), _PID)
+            .withColumn("__prev", F.coalesce("__prev", "__carry")).drop("__carry"))
+
+
+def seconds_since_previous(ts_col: str) -> Column:
+    """Seconds from the row before to this one, after :func:`with_previous`."""
+    return F.unix_seconds(F.col(ts_col)) - F.unix_seconds(F.col("__prev")[ts_col])
+
+
 def session_starts(df: DataFrame, user_col: str, ts_col: str, gap_seconds: int) -> DataFrame:
     """Rows of ``df`` (non-NULL user and time) with ``__new``: whether the row
     starts a session, and ``__pid``/``__ord`` giving its place in time order."""
-    staged = sorted_materialised(df, [F.col(user_col), F.col(ts_col)])
-    indexed = (staged.withColumn(_PID, F.spark_partition_id())
-               .withColumn("__ord", F.monotonically_increasing_id()))
-    in_part = Window.partitionBy(_PID).orderBy("__ord")
-    withprev = (indexed.withColumn("__pu", F.lag(user_col).over(in_part))
-                .withColumn("__pt", F.lag(ts_col).over(in_part)))
-    last = indexed.groupBy(_PID).agg(F.max_by(F.struct(F.col(user_col).alias("u"), F.col(ts_col).alias("t")),
-                                              F.col("__ord")).alias("__last"))
-    before = Window.orderBy(_PID)
-    carry = last.select(_PID, F.lag("__last").over(before).alias("__carry"))
-    joined = withprev.join(F.broadcast(carry), _PID)
-    prev_user = F.coalesce(F.col("__pu"), F.col("__carry.u"))
-    prev_ts = F.when(F.col("__pu").isNotNull(), F.col("__pt")).otherwise(F.col("__carry.t"))
-    gap = F.unix_seconds(F.col(ts_col)) - F.unix_seconds(prev_ts)
-    is_new = prev_user.isNull() | (prev_user != F.col(user_col)) | (gap > F.lit(gap_seconds))
-    return joined.withColumn("__new", is_new).drop("__pu", "__pt", "__carry")
+    rows = with_previous(df, [user_col, ts_col])
+    same = (F.col("__prev")[user_col] == F.col(user_col)) & (seconds_since_previous(ts_col) <= gap_seconds)
+    return rows.withColumn("__new", ~F.coalesce(same, F.lit(False))).drop("__prev")
+
+
+def next_steps(df: DataFrame, user_col: str, ts_col: str, value_col: str, gap_seconds: int = 1800) -> DataFrame:
+    """``(value_col, next_<value_col>, n, users)``: how often a user's event with
+    one value is followed by one with another within ``gap_seconds``, and for how
+    many users. Events are in the order of time, then value. All columns must be
+    non-NULL."""
+    rows = with_previous(df.select(user_col, ts_col, value_col), [user_col, ts_col, value_col])
+    before = F.col("__prev")
+    steps = rows.where((before[user_col] == F.col(user_col)) & (seconds_since_previous(ts_col) <= gap_seconds)
+                       & (before[value_col] != F.col(value_col)))
+    pair = [value_col, f"next_{value_col}"]
+    per_user = steps.select(before[value_col].alias(pair[0]), F.col(value_col).alias(pair[1]),
+                            F.col(user_col).alias("__user")).groupBy(*pair, "__user").count()
+    return per_user.groupBy(*pair).agg(F.sum("count").alias("n"), F.count("*").alias("users"))
 
 
 def sessions(df: DataFrame, user_col: str, ts_col: str, gap_seconds: int = 1800) -> DataFrame:

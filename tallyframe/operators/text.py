@@ -22,6 +22,14 @@ def word_count(df: DataFrame, col: str = "line", word_col: str = "word", n_col:
     return tokens(df, col, word_col).groupBy(word_col).agg(F.count(F.lit(1)).alias(n_col))
 
 
+def word_weights(counts: DataFrame, total_files: int) -> DataFrame:
+    """Add ``files``, the number of rows of each ``word``, and ``weight``, ``n``
+    times the logarithm of ``total_files`` / ``files``, to ``(word, path, n)``."""
+    files = counts.groupBy("word").agg(F.count("*").alias("files"))
+    return counts.join(files, "word").select(
+        "word", "path", "n", "files", (F.col("n") * F.log(F.lit(total_files) / F.col("files"))).alias("weight"))
+
+
 def distinct_tokens(df: DataFrame, col: str = "line", token_col: str = "token") -> DataFrame:
     """Distinct single-space-separated tokens, the empty token included."""
     return df.select(F.explode(tokenize_space(col)).alias(token_col)).distinct()

@@ -64,6 +64,11 @@ def cells_apply_batches(spark: SparkSession, base: str, state_dir: str | None =
     return apply_in_rounds(spark, state_dir, start, seq_batches(updates, batches, state_dir), cl.cells_put)
 
 
+def cells_change_report(spark: SparkSession, base: str) -> DataFrame:
+    """Which cells the update batch adds, changes or leaves the same."""
+    return cl.cell_changes(cell_versions(spark, base), cell_updates(spark, base))
+
+
 def cells_version_history(spark: SparkSession, base: str) -> DataFrame:
     """Every version of every cell after the batch, ranked newest first."""
     both = cell_versions(spark, base).unionByName(cell_updates(spark, base))
@@ -138,3 +143,13 @@ SELECT family, qualifier, count(*) AS row_keys, sum(versions) AS versions,
        count(*) FILTER (WHERE newest = '') AS empty_values
 FROM v GROUP BY family, qualifier
 """
+
+CELLS_CHANGE_REPORT_SQL = f"""
+WITH old AS ({_newest_sql("SELECT * FROM cell_versions")}),
+new AS ({CELLS_PUT_JOB_SQL}),
+w AS (SELECT row_key, family, qualifier, count(*) AS writes FROM cell_updates GROUP BY ALL)
+SELECT w.row_key, w.family, w.qualifier,
+       CASE WHEN old.seq IS NULL THEN 'added' WHEN old.value IS DISTINCT FROM new.value THEN 'changed'
+            ELSE 'same' END AS change, old.value AS old_value, new.value AS new_value, writes
+FROM w JOIN new USING (row_key, family, qualifier) LEFT JOIN old USING (row_key, family, qualifier)
+"""

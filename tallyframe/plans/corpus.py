@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyframe.operators import text as tx
 from tallyframe.operators.ranking import top_k
 from tallyframe.plans.jobs import new_run
+from tallyframe.session import fresh_dir
 from tallyframe.sources.sinks import write_delimited
 from tallyframe.sources.tables import load_table
 from tallyframe.sources.text import read_delimited
@@ -48,6 +49,27 @@ def distinct_tokens_job(spark: SparkSession, base: str, out: str | None = None)
     return spark.read.option("lineSep", "\n").text(out).select(F.col("value").alias("token"))
 
 
+def word_index_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Which files hold each word, how often, and how telling it is for the file:
+    its count times the logarithm of all files per file with the word. The index
+    is stored in a new folder in the order of words, so :func:`indexed_word`
+    reads only a small part of it."""
+    lines = corpus_lines(spark, base).select("path", "line")
+    counts = fresh_dir(spark, "word_index_counts")
+    tx.tokens(lines, keep=["path"]).groupBy("word", "path").agg(F.count("*").alias("n")).write.parquet(counts)
+    found = spark.read.parquet(counts)
+    index = tx.word_weights(found, lines.select("path").distinct().count())
+    out = out or fresh_dir(spark, "word_index_job")
+    index.repartitionByRange("word", "path").sortWithinPartitions("word", "path").write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def indexed_word(index: DataFrame, word: str) -> DataFrame:
+    """The files of one word, the most telling first. The stored ranges of words
+    let Spark skip the other parts of the index."""
+    return index.where(F.col("word") == word).orderBy(F.col("weight").desc(), "path")
+
+
 def corpus_file_stats(spark: SparkSession, base: str) -> DataFrame:
     """Per file: lines, blank lines, tokens, characters and last line number."""
     return tx.file_stats(corpus_lines(spark, base))
@@ -109,3 +131,11 @@ SELECT line, count(DISTINCT path) AS files, count(*) AS n
 FROM corpus_lines WHERE NOT regexp_full_match(line, '[ \t\f\x0B\xA0]*')
 GROUP BY line HAVING count(DISTINCT path) >= 2
 """
+
+WORD_INDEX_JOB_SQL = r"""
+WITH t AS (SELECT path, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM corpus_lines),
+c AS (SELECT word, path, count(*) AS n FROM t GROUP BY word, path),
+f AS (SELECT word, count(*) AS files FROM c GROUP BY word)
+SELECT word, path, n, files, n * ln((SELECT count(DISTINCT path) FROM corpus_lines) / files) AS weight
+FROM c JOIN f USING (word)
+"""

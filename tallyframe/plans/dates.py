@@ -4,10 +4,13 @@ quarantine of invalid text, and signed day spans. All in UTC."""
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.times import day_span, epoch_to_instant, format_instant, parse_date_text as parse_text
+from tallyframe.operators.dates import stamp_run_time
 from tallyframe.session import fresh_dir
 from tallyframe.sources.tables import load_table
 
@@ -63,6 +66,15 @@ def day_spans(spark: SparkSession, base: str) -> DataFrame:
     return d.select("request_id", day_span("start_text", "end_text").alias("days"))
 
 
+def stamped(df: DataFrame, at: datetime | None = None) -> DataFrame:
+    """``df`` with the run's time (now, or ``at``) as ``datetime``, ``minute``,
+    ``day`` and ``time`` text in UTC, the same in every row."""
+    at = at or datetime.now(timezone.utc)
+    for style, name in {"datetime": "datetime", "minute": "minute", "date": "day", "time": "time"}.items():
+        df = stamp_run_time(df, style, at, name)
+    return df
+
+
 FORMAT_TIMES_SQL = """
 SELECT request_id, strftime(timezone('UTC', "at"), '%Y-%m-%d %H:%M:%S') AS datetime,
        strftime(timezone('UTC', "at"), '%Y-%m-%d-%H:%M') AS minute, strftime(timezone('UTC', "at"), '%Y-%m-%d') AS day

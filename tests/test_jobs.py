@@ -7,7 +7,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, duck, duck_columns, rows_of_duck, rows_of_spark
 
-MODULES = ["search_log", "corpus", "feed", "word_scores", "ledger", "cells", "dates"]
+MODULES = ["search_log", "behaviour", "corpus", "feed", "word_scores", "ledger", "cells", "dates"]
 
 
 def reference_cases():
