@@ -1,12 +1,14 @@
 """Run one job over a folder of tables.
 
     python -m tallyframe <job> <tables_dir> [--out FOLDER] [--show N] [--master URL]
+    python -m tallyframe <job> --files TEXT_FILES [--runs FOLDER]
     python -m tallyframe --list
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from tallyframe.plans.catalog import jobs
@@ -18,6 +20,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables", nargs="?", help="folder holding <name>.parquet tables")
     parser.add_argument("--out", help="write the result as Parquet into this new folder")
+    parser.add_argument("--files", help="text files to read instead of the job's table")
+    parser.add_argument("--runs", help="folder under which the job writes its run folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default from the environment")
     parser.add_argument("--list", action="store_true", help="list the jobs")
@@ -26,10 +30,13 @@ def main(argv: list[str] | None = None) -> int:
     if args.list or not args.job:
         print("\n".join(catalog))
         return 0
-    if args.job not in catalog or not args.tables:
+    if args.job not in catalog or not (args.tables or args.files):
         parser.error(f"unknown job {args.job!r} or missing tables folder; use --list")
+    given = {k: v for k, v in {"files": args.files, "base_out": args.runs}.items() if v}
+    if not given.keys() <= inspect.signature(catalog[args.job]).parameters.keys():
+        parser.error(f"{args.job} takes no --files or --runs")
     spark = build_session(args.master, app_name=f"tallyframe-{args.job}")
-    result = catalog[args.job](spark, args.tables)
+    result = catalog[args.job](spark, args.tables, **given)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

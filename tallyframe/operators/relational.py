@@ -161,24 +161,26 @@ def join_on_key(left: DataFrame, right: DataFrame, left_key: str, right_key: str
 
 def cogroup(left: DataFrame, right: DataFrame, key: str, left_bag: str = "left",
             right_bag: str = "right", right_key: str | None = None) -> DataFrame:
+    """:func:`cogroup_all` of two inputs."""
+    return cogroup_all({left_bag: (left, key), right_bag: (right, right_key or key)}, key)
+
+
+def cogroup_all(inputs: dict[str, tuple[DataFrame, str]], key: str) -> DataFrame:
     """One row per key with a bag of rows from each input (repeats kept,
-    elements sorted by their fields). A side without rows gives an empty bag.
-    NULL keys of different inputs stay in separate rows."""
-    right_key = right_key or key
-    l_el = F.struct(*[F.col(c) for c in left.columns])
-    r_el = F.struct(*[F.col(c) for c in right.columns])
-    left_rows = left.select(F.col(key).alias("__key"), F.lit(0).alias("__side"), l_el.alias("__el"))
-    right_rows = right.select(F.col(right_key).alias("__key"), F.lit(1).alias("__side"), r_el.alias("__r"))
-    sides = left_rows.unionByName(right_rows, allowMissingColumns=True)
+    elements sorted by their fields). ``inputs`` maps each bag's name to the
+    input and its key column. An input without rows gives an empty bag. NULL
+    keys of different inputs stay in separate rows."""
+    sides, elements = None, [f"__el{i}" for i in range(len(inputs))]
+    for i, (df, column) in enumerate(inputs.values()):
+        rows = df.select(F.col(column).alias("__key"), F.lit(i).alias("__side"), F.struct(*df.columns).alias(elements[i]))
+        sides = rows if sides is None else sides.unionByName(rows, allowMissingColumns=True)
     null_tag = F.when(F.col("__key").isNull(), F.col("__side"))
-    counted = (sides.withColumn("__tag", null_tag)
-               .groupBy("__key", "__tag", "__side", "__el", "__r").agg(F.count(F.lit(1)).alias("__m")))
-    grouped = counted.groupBy("__key", "__tag").agg(
-        F.sort_array(F.collect_list(F.when(F.col("__side") == 0, F.struct(F.col("__el"), F.col("__m"))))).alias("__l"),
-        F.sort_array(F.collect_list(F.when(F.col("__side") == 1,
-                                           F.struct(F.col("__r").alias("__el"), F.col("__m"))))).alias("__rr"))
-    return grouped.select(F.col("__key").alias(key), _expand(F.col("__l")).alias(left_bag),
-                          _expand(F.col("__rr")).alias(right_bag))
+    counted = (sides.withColumn("__tag", null_tag).groupBy("__key", "__tag", "__side", *elements)
+               .agg(F.count(F.lit(1)).alias("__m")))
+    grouped = counted.groupBy("__key", "__tag").agg(*[
+        F.sort_array(F.collect_list(F.when(F.col("__side") == i, F.struct(F.col(el).alias("__el"), F.col("__m"))))).alias(el)
+        for i, el in enumerate(elements)])
+    return grouped.select(F.col("__key").alias(key), *[_expand(F.col(el)).alias(bag) for el, bag in zip(elements, inputs)])
 
 
 def join_inner(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:

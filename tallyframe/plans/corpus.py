@@ -3,6 +3,8 @@ distinct tokens, per-file statistics, repeated lines and estimates."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tallyframe.plans.jobs import new_run
 from tallyframe.session import fresh_dir
 from tallyframe.sources.sinks import write_delimited
 from tallyframe.sources.tables import load_table
-from tallyframe.sources.text import read_delimited
+from tallyframe.sources.text import job_lines, read_delimited
 
 
 def corpus_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -31,20 +33,22 @@ def word_count_files(lines: DataFrame, out: str) -> None:
     write_delimited(tx.word_count(lines), out)
 
 
-def word_count_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def word_count_job(spark: SparkSession, base: str | None, out: str | None = None, base_out: str | None = None,
+                   at: datetime | None = None, files: str | None = None) -> DataFrame:
     """Count every token of the corpus and write the counts as tab-separated
     text into a new run folder; returns the counts read back from it."""
-    out = out or new_run(spark, "word_count_job")
-    word_count_files(corpus_lines(spark, base).select("line"), out)
+    out = out or new_run(spark, "word_count_job", at, base_out)
+    word_count_files(job_lines(spark, base, "corpus_lines", files), out)
     back = read_delimited(spark, out, ["word", "n"])
     return back.select("word", F.col("n").cast("bigint"))
 
 
-def distinct_tokens_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def distinct_tokens_job(spark: SparkSession, base: str | None, out: str | None = None, base_out: str | None = None,
+                        at: datetime | None = None, files: str | None = None) -> DataFrame:
     """Distinct single-space tokens, the empty token included, written one per
     line into a new run folder; returns the tokens read back from it."""
-    out = out or new_run(spark, "distinct_tokens_job")
-    tokens = tx.distinct_tokens(corpus_lines(spark, base).select("line"))
+    out = out or new_run(spark, "distinct_tokens_job", at, base_out)
+    tokens = tx.distinct_tokens(job_lines(spark, base, "corpus_lines", files))
     tokens.write.mode("errorifexists").text(out)
     return spark.read.option("lineSep", "\n").text(out).select(F.col("value").alias("token"))
 

@@ -4,38 +4,42 @@ ten modulo buckets, and bucket counts."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators.fields import int_field, mod_bucket
 from tallyframe.operators.ranking import number_sorted, number_within_groups, sorted_materialised
 from tallyframe.plans.jobs import new_run
-from tallyframe.sources.tables import load_table
+from tallyframe.sources.text import job_lines
 
 
-def scored_lines(spark: SparkSession, base: str) -> DataFrame:
+def scored_lines(spark: SparkSession, base: str | None, files: str | None = None) -> DataFrame:
     """Each line with ``score``, its third field; a missing or non-integer
     third field fails the job."""
-    lines = load_table(spark, base, "ledger_lines").select("line")
+    lines = job_lines(spark, base, "ledger_lines", files)
     return lines.withColumn("score", int_field(F.col("line"), "|", 2, what="score"))
 
 
-def ledger_sort_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def ledger_sort_job(spark: SparkSession, base: str | None, out: str | None = None, base_out: str | None = None,
+                    at: datetime | None = None, files: str | None = None) -> DataFrame:
     """Every line unchanged, in ascending order of its score (ties by line),
     written as text in that order; returns the lines with their place."""
-    staged = sorted_materialised(scored_lines(spark, base), [F.col("score"), F.col("line")])
-    out = out or new_run(spark, "ledger_sort_job")
+    staged = sorted_materialised(scored_lines(spark, base, files), [F.col("score"), F.col("line")])
+    out = out or new_run(spark, "ledger_sort_job", at, base_out)
     staged.select("line").write.mode("errorifexists").text(out)
     return number_sorted(staged).select("pos", "line", "score")
 
 
-def ledger_bucket_export_job(spark: SparkSession, base: str, out: str | None = None, n: int = 10) -> DataFrame:
+def ledger_bucket_export_job(spark: SparkSession, base: str | None, out: str | None = None, base_out: str | None = None,
+                             at: datetime | None = None, files: str | None = None, n: int = 10) -> DataFrame:
     """Every line written unchanged into the folder ``bucket=<score mod 10>``,
     sorted by score then line within it; returns lines with their place in
     their bucket."""
-    lines = scored_lines(spark, base).withColumn("bucket", mod_bucket("score", n))
+    lines = scored_lines(spark, base, files).withColumn("bucket", mod_bucket("score", n))
     staged = sorted_materialised(lines, [F.col("bucket"), F.col("score"), F.col("line")])
-    out = out or new_run(spark, "ledger_bucket_export_job")
+    out = out or new_run(spark, "ledger_bucket_export_job", at, base_out)
     staged.select("bucket", "line").write.mode("errorifexists").partitionBy("bucket").text(out)
     numbered = number_within_groups(number_sorted(staged), ["bucket"])
     return numbered.select("bucket", "pos", "line", "score")

@@ -3,6 +3,8 @@ each line ``word<TAB>count``: top counts, top lines and merged totals."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,23 +12,24 @@ from tallyframe.operators.fields import field, int_field
 from tallyframe.operators.ranking import top_k, top_k_distinct_scores
 from tallyframe.plans.jobs import new_run
 from tallyframe.sources.sinks import write_delimited
-from tallyframe.sources.tables import load_table
+from tallyframe.sources.text import job_lines
 
 
-def scored_words(spark: SparkSession, base: str) -> DataFrame:
+def scored_words(spark: SparkSession, base: str | None, files: str | None = None) -> DataFrame:
     """``word`` and ``count`` of every line; a count that is not a 32-bit
     integer fails the job."""
-    lines = load_table(spark, base, "word_scores").select("line")
+    lines = job_lines(spark, base, "word_scores", files)
     line = F.col("line")
     return lines.select(field(line, "\t", 0).alias("word"), int_field(line, "\t", 1, what="count").alias("count"))
 
 
-def top_two_counts_job(spark: SparkSession, base: str, out: str | None = None, k: int = 2) -> DataFrame:
+def top_two_counts_job(spark: SparkSession, base: str | None, out: str | None = None, base_out: str | None = None,
+                       at: datetime | None = None, files: str | None = None, k: int = 2) -> DataFrame:
     """The two greatest distinct counts, each with its greatest word, written
     as ``word<TAB>count`` lines in rank order into a new run folder."""
-    best = top_k_distinct_scores(scored_words(spark, base), "word", "count", k).select(
+    best = top_k_distinct_scores(scored_words(spark, base, files), "word", "count", k).select(
         F.col("rank").cast("int"), "word", "count")
-    out = out or new_run(spark, "top_two_counts_job")
+    out = out or new_run(spark, "top_two_counts_job", at, base_out)
     write_delimited(best.orderBy("rank").coalesce(1).select("word", "count"), out)
     return best
 

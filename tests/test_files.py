@@ -208,6 +208,27 @@ def test_report_job_writes_every_relation(spark, data_root, scratch):
     assert len(text_lines(os.path.join(out, "clean"))) == rows["clean"].rows
 
 
+def test_jobs_from_text_files_to_run_folders(spark, scratch):
+    texts = {"words": "b a\nb\n", "scores": "a\t3\nb\t5\nc\t5\n", "ledger": "x|s|12|n\ny|s|-3|n\n",
+             "feed": '{"keyword": "happy"}\nnot json\n{}\n'}
+    for name, text in texts.items():
+        with gzip.open(os.path.join(scratch, f"{name}.gz"), "wt") as fh:
+            fh.write(text)
+    at, runs = datetime(2024, 5, 6, 7, 8, 9, tzinfo=timezone.utc), os.path.join(scratch, "runs")
+    wanted = [(corpus.word_count_job, "words", ["a\t1", "b\t2"]), (corpus.distinct_tokens_job, "words", ["a", "b"]),
+              (word_scores.top_two_counts_job, "scores", ["a\t3", "c\t5"]),
+              (ledger.ledger_sort_job, "ledger", ["x|s|12|n", "y|s|-3|n"]),
+              (feed.keyword_mood_job, "feed", ["happy\t1", "sad\t1"])]
+    for job, name, lines in wanted:
+        given = {"files": os.path.join(scratch, f"{name}.gz"), "base_out": f"{runs}/{job.__name__}", "at": at}
+        job(spark, None, **given)
+        assert sorted(text_lines(f"{runs}/{job.__name__}/20240506-070809")) == lines
+        with pytest.raises(Exception, match="(?i)exist"):
+            job(spark, None, **given)
+    ledger.ledger_bucket_export_job(spark, None, files=os.path.join(scratch, "ledger.gz"), base_out=f"{runs}/buckets", at=at)
+    assert text_lines(f"{runs}/buckets/20240506-070809/bucket=7") == ["y|s|-3|n"]
+
+
 def test_catalog_and_command_line(spark, data_root, scratch, capsys):
     from tallyframe.__main__ import main
     from tallyframe.plans.catalog import jobs
@@ -217,4 +238,8 @@ def test_catalog_and_command_line(spark, data_root, scratch, capsys):
     out = os.path.join(scratch, "top")
     assert main(["word_count_then_top_k", f"{data_root}/sf0.001", "--out", out]) == 0
     assert spark.read.parquet(out).count() == 10
+    words, runs = os.path.join(scratch, "words.txt"), os.path.join(scratch, "runs")
+    with open(words, "w") as fh:
+        fh.write("a b a\n")
+    assert main(["word_count_job", "--files", words, "--runs", runs]) == 0 and len(os.listdir(runs)) == 1
     assert main(["--list"]) == 0 and "phrase_popularity" in capsys.readouterr().out

@@ -104,6 +104,15 @@ def test_cogroup_null_keys_stay_apart(spark):
     assert sizes == Counter({("u", 1, 0): 1, ("w", 0, 1): 1, (None, 2, 0): 1, (None, 0, 1): 1})
 
 
+def test_cogroup_of_three_inputs(spark):
+    a = spark.createDataFrame([("u", 2), ("u", 1), ("u", 1), (None, 9)], "k string, x int")
+    b = spark.createDataFrame([("v", "p")], "name string, y string")
+    c = spark.createDataFrame([("u", 1.5), (None, 2.5)], "k string, z double")
+    rows = rel.cogroup_all({"a": (a, "k"), "b": (b, "name"), "c": (c, "k")}, "k").collect()
+    got = Counter((r.k, tuple(e.x for e in r.a), tuple(e.y for e in r.b), tuple(e.z for e in r.c)) for r in rows)
+    assert got == Counter([("u", (1, 1, 2), (), (1.5,)), ("v", (), ("p",), ()), (None, (9,), (), ()), (None, (), (), (2.5,))])
+
+
 SCORES = [("a", 5), ("b", 9), ("c", 9), ("d", 7), ("e", 7)]
 
 
