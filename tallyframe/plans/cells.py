@@ -4,7 +4,6 @@ writes ``cell_updates`` (both ``row_key, family, qualifier, ts, seq, value``).""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyframe.operators import cells as cl
 from tallyframe.plans.jobs import job_base

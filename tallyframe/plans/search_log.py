@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.text import tokenize_whitespace
 from tallyframe.functions.times import log_hour, parse_log_time, truncate_to_hour
 from tallyframe.operators import relational as rel
 from tallyframe.operators.ranking import limit_rows, top_k_per_group, with_position

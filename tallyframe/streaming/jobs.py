@@ -3,8 +3,8 @@
 Counting jobs add each micro-batch's counts to :class:`RunningCounts`, so late
 rows revise their window or key whenever they arrive. :func:`current_counts`
 reads the counts between batches. Deduplication keeps the seen rows in Spark's state store and appends
-each new row once through the exactly-once file sink. Cell writes are merged
-into a snapshot table batch by batch.
+each new row once through the exactly-once file sink. Cell writes are stored by
+batch and merged when read, and at intervals.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from tallyframe.plans.feed import KEYWORD_MOOD_JOB_SQL
 from tallyframe.plans.search_log import DISTINCT_LOG_ROWS_SQL, TOP_QUERIES_PER_HOUR_SQL, _log_time_sql
 from tallyframe.session import fresh_dir
 from tallyframe.sources.tables import load_table
-from tallyframe.streaming.sinks import BatchLog, RunningCounts, run_available, stream_table
+from tallyframe.streaming.sinks import BatchLog, RunningCounts, RunningTable, run_available, stream_table
 from tallyframe.tables import SnapshotTable
 
 
@@ -39,6 +39,8 @@ USER = [StructField("username", StringType())]
 LABEL = [StructField("label", StringType())]
 HOUR = [StructField("hour", IntegerType()), StructField("query", StringType())]
 WINDOW = [StructField("window_start", TimestampType()), StructField("query", StringType())]
+CELLS = StructType([*(StructField(c, StringType()) for c in cl.CELL), StructField("ts", LongType()),
+                    StructField("seq", LongType()), StructField("value", StringType())])
 
 
 def current_counts(spark: SparkSession, state_dir: str, keys: list[StructField]) -> DataFrame:
@@ -195,18 +197,27 @@ def stream_log_dedup(spark: SparkSession, base: str, state_dir: str | None = Non
     return spark.read.parquet(out)
 
 
+def _cells(spark: SparkSession, state: str) -> RunningTable:
+    return RunningTable(spark, f"{state}/cells", CELLS, cl.newest_versions)
+
+
+def current_cells(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The cell table that :func:`stream_cells_upsert` has in ``state_dir`` after
+    its last batch."""
+    return _cells(spark, state_dir.rstrip("/")).read()
+
+
 def stream_cells_upsert(spark: SparkSession, base: str, state_dir: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Start from the newest versions of ``cell_versions`` and merge each
-    arriving batch of ``cell_updates``; replaying a batch changes nothing."""
+    arriving batch of ``cell_updates``. A batch stores only the cells that it
+    writes; replaying it changes nothing."""
     state = _state(spark, state_dir, "stream_cells_upsert")
-    table = SnapshotTable(spark, f"{state}/table")
-    if not table.exists():
-        table.publish(cl.newest_versions(load_table(spark, base, "cell_versions").select(*cl.COLUMNS)),
-                      sort_by=cl.CELL)
+    table = _cells(spark, state)
+    table.start(cl.newest_versions(load_table(spark, base, "cell_versions").select(*cl.COLUMNS)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.publish(cl.cells_put(table.read(), batch.select(*cl.COLUMNS)), sort_by=cl.CELL)
+        table.add(cl.newest_versions(batch.select(*cl.COLUMNS)), batch_id)
 
     run_available(stream_table(spark, base, "cell_updates", max_files_per_trigger), handle,
                   f"{state}/checkpoint")

@@ -65,21 +65,26 @@ class BatchLog:
         return self.spark.read.schema(schema).parquet(*paths)
 
 
-class RunningCounts:
-    """Counts per key over all batches so far: ``keys`` and ``n``. Each batch adds
-    its own counts, and every ``merge_every`` batches all are merged into one
-    table, so reading touches few folders however many batches there were. Any
-    process can read the current counts from ``path`` between batches."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: list[StructField], merge_every: int = 16):
-        self.schema = StructType([*keys, StructField("n", LongType())])
-        self.keys = [k.name for k in keys]
+class RunningTable:
+    """A table that every batch adds rows to and ``merge`` reduces to its current
+    state; merging twice must change nothing. A batch stores its own rows only,
+    and every ``merge_every`` batches all are merged into one stored table, so
+    neither a batch nor a read costs more the more batches there were. Any
+    process can read the current table from ``path`` between batches."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, merge: Callable[[DataFrame], DataFrame],
+                 merge_every: int = 16):
+        self.schema, self.merge, self.merge_every = schema, merge, merge_every
         self.added = BatchLog(spark, f"{path}/added")
         self.merged = BatchLog(spark, f"{path}/merged")
-        self.merge_every = merge_every
 
-    def add(self, counts: DataFrame, batch_id: int) -> None:
-        self.added.write(counts, batch_id)
+    def start(self, rows: DataFrame) -> None:
+        """Store the rows that the table has before the first batch, once."""
+        if not self.paths():
+            self.merged.write(rows, -1)
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        self.added.write(rows, batch_id)
         if (batch_id + 1) % self.merge_every == 0:
             self.merged.write(self.read(), batch_id)
 
@@ -92,5 +97,14 @@ class RunningCounts:
 
     def read(self) -> DataFrame:
         paths, spark = self.paths(), self.added.spark
-        rows = spark.read.schema(self.schema).parquet(*paths) if paths else spark.createDataFrame([], self.schema)
-        return rows.groupBy(*self.keys).agg(F.sum("n").alias("n"))
+        return self.merge(spark.read.schema(self.schema).parquet(*paths) if paths else
+                          spark.createDataFrame([], self.schema))
+
+
+class RunningCounts(RunningTable):
+    """Counts per key over all batches so far: ``keys`` and ``n``."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[StructField], merge_every: int = 16):
+        names = [k.name for k in keys]
+        super().__init__(spark, path, StructType([*keys, StructField("n", LongType())]),
+                         lambda rows: rows.groupBy(*names).agg(F.sum("n").alias("n")), merge_every)

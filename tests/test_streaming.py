@@ -6,10 +6,11 @@ import shutil
 
 import pytest
 
+from tallyframe.operators.cells import newest_versions
 from tallyframe.plans import cells, corpus, feed, search_log
 from tallyframe.streaming import jobs
 from tallyframe.streaming.log_import import import_search_log, rejected_searches
-from tallyframe.streaming.sinks import RunningCounts
+from tallyframe.streaming.sinks import RunningCounts, RunningTable
 from tests.helpers import assert_same_rows, rows_of_spark
 
 
@@ -79,6 +80,7 @@ def test_cells_upsert_stream_equals_put(spark, data_root, scratch):
     arrive(files[1:], base, "cell_updates")
     final = jobs.stream_cells_upsert(spark, base, state_dir=state, max_files_per_trigger=1)
     expected = cells.cells_put_job(spark, source, table_dir=os.path.join(scratch, "put"))
+    assert_same_rows(rows_of_spark(jobs.current_cells(spark, state)), rows_of_spark(expected))
     assert_same_rows(rows_of_spark(final), rows_of_spark(expected))
 
 
@@ -110,3 +112,16 @@ def test_log_import_takes_each_file_once(spark, scratch):
     more = import_search_log(spark, f"{scratch}/raw/*", f"{scratch}/table")
     assert more.where("day = DATE'2026-03-02'").count() == 2 and more.count() == 3
     assert [r.username for r in rejected_searches(spark, f"{scratch}/table").collect()] == ["B"]
+
+
+def test_cells_are_merged_at_intervals(spark, scratch):
+    def rows(*cells):
+        return spark.createDataFrame([("r", "n", q, ts, seq, v) for q, ts, seq, v in cells], jobs.CELLS)
+
+    table = RunningTable(spark, f"{scratch}/cells", jobs.CELLS, newest_versions, merge_every=2)
+    table.start(rows(("1", 5, 0, "a"), ("2", 5, 0, "b")))
+    table.start(rows(("9", 9, 9, "not stored again")))
+    for batch_id, cell in [(0, ("1", 5, 1, "c")), (1, ("2", 4, 7, "late")), (1, ("2", 4, 7, "late")), (2, ("3", 1, 0, "d"))]:
+        table.add(rows(cell), batch_id)
+    assert sorted((r.qualifier, r.value) for r in table.read().collect()) == [("1", "c"), ("2", "b"), ("3", "d")]
+    assert len(table.paths()) == 2
