@@ -1,11 +1,12 @@
-"""Documents written as token records in training order.
+"""Token sequences written to disk in training order.
 
-A keyed permutation of 0 .. n - 1 gives the token sequence of every document its
+Documents are tokenized once and cut into sequences of a fixed number of ids,
+which are stored. A keyed permutation of 0 .. n - 1 gives every sequence its
 global slot: a Feistel network over the next larger power of four, applied again
 to numbers that fall outside (cycle walking). No table of slots is kept: the key
-and n say where a document goes. Every shard takes a range of slots. It holds the
-ids of its documents one after the other, cut into records of one size, so a
-reader streams it and resumes at any record by plain arithmetic.
+and n say where any sequence lies. Shards hold ranges of slots in order, with
+records of one size, so a reader streams them and resumes at any slot by plain
+arithmetic.
 """
 
 from __future__ import annotations
@@ -15,14 +16,15 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.hashing import mix
-from tallyframe.llm.storage import compressed, expanded, materialise
+from tallyframe.llm.storage import materialise
 from tallyframe.llm.tokens import Encoder, vocabulary
 
-#: Ids per record; documents per shard.
+#: Ids per sequence; sequences per shard.
 LENGTH, SHARD = 1024, 8192
 #: Bytes per record: ids fit into 16 bits, and a line end closes a record.
 STRIDE = 2 * LENGTH + 1
@@ -46,69 +48,55 @@ def permuted(numbers: np.ndarray, n: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def _records(rows, encode):
-    """``(shard, record)`` for rows ``(shard, text)`` sorted by shard. ``END``
-    closes each document and fills a shard's last record up."""
-    end, held, current = np.array([END], dtype="<u2").tobytes(), bytearray(), None
-
-    def rest():
-        if held:
-            yield current, bytes(held) + end * (LENGTH - len(held) // 2)
-            held.clear()
-
-    for shard, text in rows:
-        if shard != current:
-            yield from rest()
-            current = shard
-        held += np.frombuffer(encode(text), dtype="<u4").astype("<u2").tobytes() + end
-        whole = len(held) // (2 * LENGTH) * 2 * LENGTH
-        for at in range(0, whole, 2 * LENGTH):
-            yield shard, bytes(held[at:at + 2 * LENGTH])
-        del held[:whole]
-    yield from rest()
-
-
-def with_slots(docs: DataFrame, key: int) -> DataFrame:
-    """``docs`` with ``slot``, different for every row, from 0 to their number
-    less one. Rows are numbered by partition, whose sizes are counted first."""
-    numbered = docs.withColumn("slot", F.monotonically_increasing_id())
-    sizes = {r.part: r["count"] for r in docs.groupBy(F.spark_partition_id().alias("part")).count().collect()}
-    begins, total = {}, 0
-    for part in sorted(sizes):
-        begins[part], total = total, total + sizes[part]
-
-    def place(ids: pd.Series) -> pd.Series:
-        part, nth = ids.to_numpy() >> 33, ids.to_numpy() & ((1 << 33) - 1)
-        if any(nth[part == p].max() >= sizes.get(p, 0) for p in np.unique(part)):
-            raise RuntimeError("the input was split differently the second time")
-        return pd.Series(permuted(nth + np.array([begins[p] for p in part], dtype=np.int64), total, key))
-
-    return numbered.withColumn("slot", F.pandas_udf(place, "long")("slot"))
+def _sequences(batches, encode):
+    """``(ids, doc_ids)`` of the sequences of one partition. Documents follow
+    each other, each closed by ``END``; the last sequence is filled up with it."""
+    end = np.array([END], dtype="<u2").tobytes()
+    held, docs = bytearray(), []
+    for batch in batches:
+        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            held += np.frombuffer(encode(text.as_py()), dtype="<u4").astype("<u2").tobytes() + end
+            docs.append(doc_id)
+            whole = len(held) // (2 * LENGTH) * 2 * LENGTH
+            for at in range(0, whole, 2 * LENGTH):
+                yield bytes(held[at:at + 2 * LENGTH]), docs
+                docs = [doc_id] if len(held) > at + 2 * LENGTH else []
+            del held[:whole]
+    if held:
+        yield bytes(held) + end * (LENGTH - len(held) // 2), docs
 
 
 def write_training_order(docs: DataFrame, folder: str, key: int, path: str | None = None) -> DataFrame:
     """Write all documents (``doc_id``, ``text``) into the new folder ``folder``,
-    a subfolder ``shard=<number>`` with one file for each, and return ``doc_id,
-    slot, shard`` for every row.
+    a subfolder ``shard=<number>`` with one file per shard, and return the index:
+    ``slot, shard, position`` (the record's first byte) and ``doc_ids``.
 
     A record is ``LENGTH`` 16-bit little-endian ids and a line end. The order
     depends on the key and on how the input is split. Null texts are empty, which
-    is one ``END``; an empty table writes no shard; repeated rows each have a slot."""
+    is one ``END``; an empty table writes no shard; repeated rows are all written."""
     path = vocabulary(path)
-    shard = F.floor(F.col("slot") / SHARD).alias("shard")
-    slots = materialise(with_slots(docs.select(F.col("doc_id").cast("long"), "text"), key)
-                        .select("doc_id", "slot", shard), "slots")
-
-    def records(batches):
-        encode = Encoder(path)
-        rows = ((s, expanded(t)) for b in batches for s, t in zip(b.column("shard").to_pylist(), b.column("text").to_pylist()))
-        found = _records(rows, encode)
+
+    def cut(batches):
+        part, found = TaskContext.get().partitionId(), _sequences(batches, Encoder(path))
+        nth = 0
         while some := list(islice(found, 1000)):
-            shards, ids = zip(*some)
-            yield pa.RecordBatch.from_arrays([pa.array(shards, pa.int64()), pa.array(ids, pa.binary())], ["shard", "ids"])
+            ids, doc_ids = zip(*some)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([part] * len(some), pa.int64()), pa.array(range(nth, nth + len(some)), pa.int64()),
+                 pa.array(ids, pa.binary()), pa.array(doc_ids, pa.list_(pa.int64()))], ["part", "nth", "ids", "doc_ids"])
+            nth += len(some)
+
+    stored = materialise(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        cut, "part long, nth long, ids binary, doc_ids array<long>"), "sequences")
+    begins, total = {}, 0
+    for part, size in sorted(stored.groupBy("part").count().collect()):
+        begins[part], total = total, total + size
+
+    def place(part: pd.Series, nth: pd.Series) -> pd.Series:
+        return pd.Series(permuted(part.map(begins).to_numpy(dtype=np.int64) + nth.to_numpy(), total, key))
 
-    dealt = compressed(with_slots(docs.select("text"), key).select(shard, "slot", "text"))
-    (dealt.repartition(max(1, -(-slots.count() // SHARD)), "shard").sortWithinPartitions("shard", "slot")
-     .mapInArrow(records, "shard long, ids binary").select("shard", F.col("ids").cast("string").alias("value"))
+    slot, shard = F.pandas_udf(place, "long")("part", "nth").alias("slot"), F.floor(F.col("slot") / SHARD).alias("shard")
+    (stored.select(slot, F.col("ids").cast("string").alias("value")).select(shard, "slot", "value")
+     .repartition(max(1, -(-total // SHARD)), "shard").sortWithinPartitions("shard", "slot").select("shard", "value")
      .write.partitionBy("shard").text(folder))
-    return slots
+    return stored.select(slot, "doc_ids").select("slot", shard, (F.col("slot") % SHARD * STRIDE).alias("position"), "doc_ids")

@@ -55,18 +55,29 @@ def test_training_order_round_trip(spark, scratch, monkeypatch):
     for n in (1, 2, 5, 1000):
         assert sorted(ordering.permuted(np.arange(n), n, 9)) == list(range(n))
     monkeypatch.setattr(ordering, "SHARD", 7)
-    docs = spark.createDataFrame([(i, TEXTS[i % len(TEXTS)]) for i in range(30)], "doc_id long, text string")
+    texts = [TEXTS[i % len(TEXTS)] for i in range(30)] + ["one long text of many words, " * 4000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs = docs.repartition(3, "doc_id").sortWithinPartitions("doc_id")
     places = ordering.write_training_order(docs, f"{scratch}/order", 4).toPandas().sort_values("slot")
-    assert list(places["slot"]) == list(range(30))
-    encode = Encoder()
-    for shard, rows in places.groupby("shard"):
-        (file,) = glob.glob(f"{scratch}/order/shard={shard}/part-*")
+    assert list(places["slot"]) == list(range(len(places))) and (places["shard"] == places["slot"] // 7).all()
+    found = {}
+    for row in places.itertuples():
+        (file,) = glob.glob(f"{scratch}/order/shard={row.shard}/part-*")
         with open(file, "rb") as f:
-            raw = f.read()
-        assert len(raw) % ordering.STRIDE == 0
-        got = np.frombuffer(b"".join(raw[i:i + 2 * ordering.LENGTH] for i in range(0, len(raw), ordering.STRIDE)), "<u2")
-        want = [x for i in rows["doc_id"] for x in [*np.frombuffer(encode(TEXTS[i % len(TEXTS)]), "<u4"), ordering.END]]
-        assert list(got[:len(want)]) == want and (got[len(want):] == ordering.END).all()
+            f.seek(row.position)
+            record = f.read(ordering.STRIDE)
+        assert len(record) == ordering.STRIDE and record.endswith(b"\n")
+        found[row.slot] = record[:-1]
+    encode, end = Encoder(), np.array([ordering.END], "<u2").tobytes()
+    want = []
+    for part in docs.rdd.glom().collect():
+        ids = b"".join(np.frombuffer(encode(r.text), "<u4").astype("<u2").tobytes() + end for r in part)
+        ids += end * (-len(ids) // 2 % ordering.LENGTH)
+        want += [ids[i:i + 2 * ordering.LENGTH] for i in range(0, len(ids), 2 * ordering.LENGTH)]
+    assert [found[s] for s in ordering.permuted(np.arange(len(want)), len(want), 4)] == want
+    assert set(places["doc_ids"].explode()) == set(range(31))
+    long = places["slot"][[30 in ids for ids in places["doc_ids"]]].to_numpy()
+    assert len(long) > 20 and (np.diff(long) > 1).any()  # a long text is spread over the order
 
 
 PAGE = """<html><head><title>T</title><script>if (a < b) "</p>"</script></head><body><div id="header"><a href=/>Home</a></div>
