@@ -3,6 +3,7 @@
 import array
 import glob
 import os
+import textwrap
 import zlib
 
 import numpy as np
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 
 from tallyframe.llm import ordering, packing
 from tallyframe.llm.html import main_text, main_texts
-from tallyframe.llm.licenses import licences
+from tallyframe.llm.licenses import HEADERS, LEADS, SHORT, full_texts, licences
 from tallyframe.llm.tokens import Encoder
 
 TEXTS = ["a  b", "  x", " \n y", "it's <|endoftext|> don't 's", "tab\tx\n\n\nq ", " ", "x² ½ Ⅷ", "日本 語", "\x1cx y", "end ",
@@ -110,3 +111,21 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
                           ("a/d/e/z.txt", "GPL-3.0-only", "a/d"), ("a/d/e/z.txt", "GPL-3.0-only", "a/d"),
                           ("q/none.txt", None, None)])
     assert licences(table.limit(0)).count() == 0
+
+
+def test_full_licences_and_wrapped_headers_are_named(spark):
+    texts = full_texts()
+    headers = HEADERS + [(name, texts[name]) for name in SHORT]
+    assert all(any(lead in text.lower() for lead in LEADS) for _, text in headers)
+    rows = [(f"{name}/LICENSE", "Copyright (c) 2020 A. Person. All rights reserved.\n\n" + text, name)
+            for name, text in texts.items()]
+    rows += [(f"{name}/a/x.txt", "some words", name) for name in texts]
+    rows += [("opening/LICENSE", "MIT License\n\nCopyright (c) 2020\n\n" + texts["MIT"].split("\n\n")[1], "MIT")]
+    body = "\n".join(f"value{i} = compute(other{i}, {i})" for i in range(60))
+    for i, (name, text) in enumerate(headers):
+        for width in (50, 76):
+            head = "\n".join(f" * {line}" for line in textwrap.wrap(text, width))
+            rows.append((f"source/{i}-{width}.c", f"/*\n * All rights reserved.\n *\n{head}\n */\n{body}", name))
+    rows.append(("source/none.c", "You need a driving license to redistribute these parts.\n" + body, None))
+    got = {r.path: r.license for r in licences(spark.createDataFrame([r[:2] for r in rows], "path string, text string")).collect()}
+    assert got == {path: name for path, _, name in rows}
