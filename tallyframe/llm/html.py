@@ -46,14 +46,17 @@ def lines(page: str) -> list[tuple[str, int, bool, bool]]:
     block is beside the article by its tags or names, and whether it is inside
     an element that holds the article."""
     out, text, linked = [], [], 0
-    stack: list[tuple[str, bool, bool, bool]] = []  # tag, beside, in article, in link
+    stack: list[tuple[str, bool, int, bool, bool]] = []  # tag, beside, element, in article, in link
     beside = inside = link = False
+    element = -1  # the innermost of these elements: kind ("named", "article" or "main"), element around it
+    elements: list[tuple[str, int]] = []
+    titled: set[int] = set()
 
     def end():
         nonlocal text, linked
         line = _SPACE.sub(" ", html.unescape("".join(text))).strip()
         if line:
-            out.append((line, linked, beside, inside))
+            out.append((line, linked, beside, inside, element))
         text, linked = [], 0
 
     at, size = 0, len(page)
@@ -74,7 +77,7 @@ def lines(page: str) -> list[tuple[str, int, bool, bool]]:
                 continue
             if tag not in _INLINE:
                 end()
-            _, beside, inside, link = stack[depth]
+            _, beside, element, inside, link = stack[depth]
             del stack[depth:]
             continue
         if tag in _SILENT:
@@ -93,19 +96,70 @@ def lines(page: str) -> list[tuple[str, int, bool, bool]]:
         if tag in ("p", "li", "td", "th", "tr", "dt", "dd"):
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] not in _INLINE), None)
             if depth is not None and stack[depth][0] == tag:  # its end tag was left out
-                _, beside, inside, link = stack[depth]
+                _, beside, element, inside, link = stack[depth]
                 del stack[depth:]
-        stack.append((tag, beside, inside, link))
+        stack.append((tag, beside, element, inside, link))
         names = " ".join(a or b or c for a, b, c in _ATTRIBUTE.findall(attributes))
         main = tag in ("article", "main") or "articlebody" in attributes.lower()
         holder = tag in ("html", "body") or main
         heading = tag == "header" and inside
-        if not holder and not heading and (tag in _ASIDE or names and _NAMES.search(names)) or _HIDDEN.search(attributes):
+        named = bool(names and _NAMES.search(names))
+        if not holder and not heading and tag in _ASIDE or _HIDDEN.search(attributes):
             beside = True
+        elif main and (tag == "main" or not named) or named and not holder and not heading:
+            elements.append((("main" if tag == "main" else "article") if main else "named", element))
+            element = len(elements) - 1
+        around = element if tag in ("h1", "main") else -1
+        while around >= 0 and around not in titled:
+            titled.add(around)
+            around = elements[around][1]
         inside = inside or main and not beside
         link = link or tag == "a"
     end()
-    return out
+    marked = _marked([(len(line), e) for line, _, beside, _, e in out if not beside], elements, titled)
+    return [(line, linked, beside or e >= 0 and marked[e], inside) for line, linked, beside, inside, e in out]
+
+
+def _marked(sizes: list[tuple[int, int]], elements: list[tuple[str, int]], titled: set[int]) -> list[bool]:
+    """Whether each element is beside the article, from the sizes of blocks and
+    their innermost elements.
+
+    A name marks all that an element holds, unless that is most of the page's
+    text with its title or with nothing of note outside: then it is a wrapper for
+    layout. ``main`` ends the marks around it, and so does a large article."""
+    held = [0] * len(elements)
+    for size, e in sizes:
+        if e >= 0:
+            held[e] += size
+    for e in range(len(elements) - 1, -1, -1):
+        if elements[e][1] >= 0:
+            held[elements[e][1]] += held[e]
+    largest = max((n for n, (kind, _) in zip(held, elements) if kind == "article"), default=0)
+    total = sum(size for size, _ in sizes)
+    wrappers: set[int] = set()
+
+    def marks() -> list[bool]:
+        found: list[bool] = []
+        for e, (kind, around) in enumerate(elements):
+            beside = around >= 0 and found[around]
+            if kind == "named":
+                beside = beside or e not in wrappers
+            elif kind == "main" or 2 * held[e] >= largest and 4 * held[e] >= total:
+                beside = False
+            found.append(beside)
+        return found
+
+    for e, (kind, _) in enumerate(elements):  # those with most of the text lie in each other, outer ones first
+        if kind == "named" and 2 * held[e] > total:
+            if e not in titled:
+                marked, within = marks(), [False] * len(elements)
+                for x in range(e, len(elements)):
+                    within[x] = x == e or elements[x][1] >= 0 and within[elements[x][1]]
+                outside = sum(size for size, x in sizes if x < 0 or not within[x] and not marked[x])
+                if outside >= min(SURGE, held[e] / 10):
+                    break
+            wrappers.add(e)
+    return marks()
 
 
 def main_text(page: str | None) -> str:

@@ -99,6 +99,28 @@ def test_main_text(spark):
     assert sorted(r.n_chars for r in main_texts(pages).collect()) == [0, 0, len(text), len(text)]
 
 
+def paragraph(word, size=300):
+    return f"<p>{(word + ' ') * (size // (len(word) + 1))}</p>"
+
+
+def found_words(page):
+    return list(dict.fromkeys(main_text(page).split()))
+
+
+def test_layout_wrappers_named_after_a_sidebar_keep_the_article():
+    side = f'<div class="sidebar">{paragraph("popular")}</div><div id="comments">{paragraph("reader", 900)}</div>'
+    for inner in ("<div>{}</div>", "<main>{}</main>", "<article>{}</article>"):
+        text = inner.format("<h1>Title</h1>" + paragraph("story", 600))
+        for name in ("content-sidebar-wrap", "has-sidebar", "header share"):
+            assert found_words(f'<body>Skip<div class="{name}">{text}{side}</div></body>')[-2:] == ["Title", "story"]
+    page = f'<div class="has-sidebar">{paragraph("story")}{paragraph("more")}</div>'
+    assert found_words(page) == ["story", "more"]
+    comments = f'<div id="comments"><article class="comment">{paragraph("reader", 3000)}</article></div>'
+    assert found_words(f"<h1>Title</h1>{paragraph('story')}{comments}") == ["Title", "story"]
+    assert found_words('<div class="ad">Buy this now, it is cheap and good for you.</div><article>Short one.</article>') == [
+        "Short", "one."]
+
+
 def test_licences_are_inherited_from_the_nearest_folder(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.txt", "some words"),
              ("a/b/y.txt", "intro\nLicensed under the Apache License, Version 2.0.\nbody text"),
