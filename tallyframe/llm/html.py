@@ -2,7 +2,7 @@
 
 Markup is stripped block by block, so every block of the page is a line. The
 text lengths of a few lines in a row are summed; where the sum surges the
-article begins, and where it dives to nothing it ends. Lines of menus, headers,
+article begins, and where it dives to nothing it ends or pauses. Lines of menus, headers,
 footers, sidebars, notices, adverts, forms and reader comments, which their tags
 or names give away, count as bare, as do lines that are mostly links. On pages
 that mark their article the lines outside it are bare too.
@@ -172,24 +172,16 @@ def main_text(page: str | None) -> str:
         return " ".join(line for (line, _, _, _), n in zip(blocks, size) if n)
     sums = [sum(size[max(0, i - WINDOW + 1):i + WINDOW]) for i in range(len(size))]
     surge = SURGE if any(s >= SURGE for s in sums) else 1
-    best, at = (0, 0, 0), 0
+    kept, at = [], 0
     while at < len(size):
         if sums[at] < surge or not size[at]:
             at += 1
             continue
-        dive = at
-        while dive < len(size) and sums[dive] > 0:
-            dive += 1
-        best = max(best, (sum(size[at:dive]), -at, dive))
-        at = dive
-    first, last = -best[1], best[2]
-    for _ in range(2):  # stray lines after a bare one are no part of the article
-        while last > first and not size[last - 1]:
-            last -= 1
-        bare = max((i for i in range(first, last) if not size[i]), default=first)
-        if bare > first and sum(size[bare:last]) < surge <= sum(size[first:bare]):
-            last = bare
-    return " ".join(line for (line, _, _, _), n in list(zip(blocks, size))[first:last] if n)
+        while at < len(size) and sums[at] > 0:
+            if size[at]:
+                kept.append(blocks[at][0])
+            at += 1
+    return " ".join(kept)
 
 
 def main_texts(pages: DataFrame) -> DataFrame:

@@ -121,6 +121,13 @@ def test_layout_wrappers_named_after_a_sidebar_keep_the_article():
         "Short", "one."]
 
 
+def test_all_parts_of_an_interrupted_article_are_kept():
+    links = "".join(f'<p><a href="/{i}">another story {i}</a></p>' for i in range(6))
+    assert found_words(paragraph("first") * 2 + links + paragraph("second", 500)) == ["first", "second"]
+    advert = '<div class="advert">Buy this now</div>'
+    assert found_words(paragraph("first") + advert + "<p>The end.</p>") == ["first", "The", "end."]
+
+
 def test_licences_are_inherited_from_the_nearest_folder(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.txt", "some words"),
              ("a/b/y.txt", "intro\nLicensed under the Apache License, Version 2.0.\nbody text"),
