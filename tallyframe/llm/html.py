@@ -5,13 +5,15 @@ text lengths of a few lines in a row are summed; where the sum surges the
 article begins, and where it dives to nothing it ends or pauses. Lines of menus, headers,
 footers, sidebars, notices, adverts, forms and reader comments, which their tags
 or names give away, count as bare, as do lines that are mostly links. On pages
-that mark their article the lines outside it are bare too.
+that mark most of their text as the article, text inside weighs more than text
+outside.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,6 +21,9 @@ from pyspark.sql import functions as F
 
 #: Lines per window, and the summed length from which text surges.
 WINDOW, SURGE = 3, 80
+#: What a character weighs inside and outside of the elements that hold the
+#: article, if these hold most of the text: there any line surges by itself.
+WITHIN, OUTSIDE = SURGE, 0.25
 
 #: Elements whose content is no text of the page.
 _SILENT = {"script", "style", "noscript", "template", "svg", "math", "head", "title", "iframe", "object", "canvas",
@@ -165,22 +170,24 @@ def _marked(sizes: list[tuple[int, int]], elements: list[tuple[str, int]], title
 def main_text(page: str | None) -> str:
     """The article's blocks joined by single spaces; empty if there is none."""
     blocks = lines(page or "")
-    marked = any(inside and not beside for _, _, beside, inside in blocks)
-    size = [0 if beside or marked and not inside or not marked and 2 * linked > len(line) else len(line)
-            for line, linked, beside, inside in blocks]
-    if marked:
-        return " ".join(line for (line, _, _, _), n in zip(blocks, size) if n)
-    sums = [sum(size[max(0, i - WINDOW + 1):i + WINDOW]) for i in range(len(size))]
-    surge = SURGE if any(s >= SURGE for s in sums) else 1
-    kept, at = [], 0
-    while at < len(size):
-        if sums[at] < surge or not size[at]:
-            at += 1
-            continue
-        while at < len(size) and sums[at] > 0:
-            if size[at]:
-                kept.append(blocks[at][0])
-            at += 1
+    bare = [beside or 2 * linked > len(line) for line, linked, beside, _ in blocks]
+    inside = sum(len(line) for (line, _, beside, inside) in blocks if inside and not beside)
+    outside = sum(len(line) for (line, _, _, inside), b in zip(blocks, bare) if not inside and not b)
+    trusted = inside > outside  # or else the marked elements are teasers
+    parts = []
+    for within, part in groupby(zip(blocks, bare), key=lambda x: trusted and x[0][3]):
+        part = [(line, 0 if (beside if within else b) else len(line) * (WITHIN if within else OUTSIDE if trusted else 1))
+                for (line, _, beside, _), b in part]
+        size = [n for _, n in part]
+        parts.append((part, [sum(size[max(0, i - WINDOW + 1):i + WINDOW]) for i in range(len(size))]))
+    surge = SURGE if any(s >= SURGE for _, sums in parts for s in sums) else 0
+    kept = []
+    for part, sums in parts:
+        article = False
+        for (line, n), s in zip(part, sums):
+            article = s > 0 and (article or n > 0 and s >= surge)
+            if article and n:
+                kept.append(line)
     return " ".join(kept)
 
 

@@ -128,6 +128,13 @@ def test_all_parts_of_an_interrupted_article_are_kept():
     assert found_words(paragraph("first") + advert + "<p>The end.</p>") == ["first", "The", "end."]
 
 
+def test_article_tags_are_hints():
+    cards = "".join(f"<article><h3>Card {i}</h3><p>Teaser.</p></article>" for i in range(4))
+    assert "story" in found_words(f"<div>{paragraph('story', 2000)}</div><div><p>x</p></div>{cards}")
+    page = f"<p>Posted by us</p><article><p>By</p><p>me</p><p>now</p><p>a</p>{paragraph('story', 900)}</article><p>Imprint</p>"
+    assert found_words(page) == ["By", "me", "now", "a", "story"]
+
+
 def test_licences_are_inherited_from_the_nearest_folder(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.txt", "some words"),
              ("a/b/y.txt", "intro\nLicensed under the Apache License, Version 2.0.\nbody text"),
