@@ -30,12 +30,12 @@ PARTITION = 50_000
 def pieces(docs: DataFrame, length: int = LENGTH, end: int = END, path: str | None = None) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32``: each document's ids and the
     id ``end``, cut into pieces of ``length`` if longer, of which the first takes
-    what is over."""
+    what is over. The vocabulary's special token in a text is one id."""
     path = vocabulary(path)
     names = ["doc_id", "piece", "start", "length", "ids_crc32"]
 
     def cut(batches):
-        encode, last = Encoder(path), struct.pack("<I", end)
+        encode, last = Encoder(path, special=True), struct.pack("<I", end)
         for batch in batches:
             out = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):

@@ -14,6 +14,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Words kept with their ids, per encoder, and the longest one kept.
 KNOWN_WORDS, LONGEST = 500_000, 32
 
+#: The vocabulary's special token and its id.
+SPECIAL, SPECIAL_ID = "<|endoftext|>", 50256
+
 _DOUBLE_SPACE = re.compile(r"\s\s")
 
 
@@ -23,14 +26,15 @@ def vocabulary(path: str | None = None) -> str:
 
 
 class Encoder:
-    """Encodes texts to packed ids, 32-bit and little-endian. Special tokens in
-    a text are ordinary text.
+    """Encodes texts to packed ids, 32-bit and little-endian. ``SPECIAL`` in a
+    text is ordinary text, or with ``special`` the one id ``SPECIAL_ID``.
 
     A split never joins characters across a single space and the word before
     it, so a text without double white space is encoded word by word, and
     frequent words come from memory."""
 
-    def __init__(self, path: str | None = None):
+    def __init__(self, path: str | None = None, special: bool = False):
+        self._special = special
         with open(vocabulary(path), "rb") as lines:
             ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
         self._plain = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
@@ -54,6 +58,8 @@ class Encoder:
     def __call__(self, text: str | None) -> bytes:
         if not text:
             return b""
+        if self._special and SPECIAL in text:  # what stands around it is encoded by itself
+            return array.array("I", [SPECIAL_ID]).tobytes().join(map(self, text.split(SPECIAL)))
         if _DOUBLE_SPACE.search(text):
             return self._encode(text)
         first, *rest = text.split(" ")

@@ -20,17 +20,18 @@ TEXTS = ["a  b", "  x", " \n y", "it's <|endoftext|> don't 's", "tab\tx\n\n\nq "
 
 def test_encoder_gives_the_tokenizers_ids():
     known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    known.encode_special_tokens = True
-    encode = Encoder()
-    for text in TEXTS:
-        ids = known.encode(text or "", add_special_tokens=False).ids
-        assert encode(text) == encode(text) == array.array("I", ids).tobytes()
+    for special in (True, False):
+        known.encode_special_tokens = not special
+        encode = Encoder(special=special)
+        for text in [*TEXTS, "<|endoftext|>", "a <|endoftext|><|endoftext|>  b c<|endoftext|>"]:
+            ids = known.encode(text or "", add_special_tokens=False).ids
+            assert encode(text) == encode(text) == array.array("I", ids).tobytes()
 
 
 def test_packing_places_every_piece_once(spark):
     docs = spark.createDataFrame([(i % 40, TEXTS[i % len(TEXTS)]) for i in range(60)], "doc_id long, text string")
     rows = packing.packed_documents(docs, room=64).toPandas()
-    encode, want = Encoder(), []
+    encode, want = Encoder(special=True), []
     for r in docs.collect():
         ids = encode(r.text) + b"\x02\0\0\0"
         n = len(ids) // 4
