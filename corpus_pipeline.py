@@ -21,12 +21,27 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return quality.with_quality(docs, model).where(F.col("score") >= quality.THRESHOLD).select(*docs.columns)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_key``, the same only for rows with equal id and text:
+    ids may be missing, or repeated for other texts."""
+    return docs.withColumn("row_key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text"))
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of near duplicates.
-    Rows without an id stay; rows that share an id with a kept one stay too."""
-    groups = similarity.near_duplicates(docs)
-    copies = materialise(groups.where("component_id <> doc_id").select("doc_id").distinct(), "copies")
-    return docs.join(small_side(copies), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near duplicates: that with the lowest id, or
+    any if none has one. Rows without words stay."""
+    keyed = _keyed(docs)
+    groups = similarity.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text")).where("n_shingles > 0")
+    rows = materialise(groups.groupBy(F.col("doc_id").alias("row_key"), "component_id").agg(F.count("*").alias("n"))
+                       .join(keyed.select("row_key", "doc_id").distinct(), "row_key"), "rows")
+    kept = (rows.groupBy("component_id").agg(F.sum("n").alias("size"), F.min(F.struct(
+        F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first")).where("size > 1"))
+    copies = materialise(rows.join(small_side(materialise(kept, "kept")), "component_id")
+                         .select("row_key", (F.col("row_key") == F.col("first.row_key")).alias("keep"), "n")
+                         .where("not keep or n > 1"), "copies")
+    single = keyed.join(small_side(copies.select("row_key")), "row_key", "left_anti")
+    repeated = keyed.join(small_side(copies.where("keep").select("row_key")), "row_key", "left_semi")
+    return single.unionByName(repeated.dropDuplicates(["row_key"])).select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,9 +54,10 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text."""
-    found = contamination.contaminated(docs, load_table(spark, sf_dir, "benchmark"))
-    bad = materialise(found.where("contaminated").select("doc_id").distinct(), "contaminated")
-    return docs.join(small_side(bad), "doc_id", "left_anti").select(*docs.columns)
+    keyed = _keyed(docs)
+    found = contamination.contaminated(keyed.select(F.col("row_key").alias("doc_id"), "text"), load_table(spark, sf_dir, "benchmark"))
+    bad = materialise(found.where("contaminated").select(F.col("doc_id").alias("row_key")).distinct(), "contaminated")
+    return keyed.join(small_side(bad), "row_key", "left_anti").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
