@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import contamination, fingerprints, html, ordering, packing, passages, quality, similarity, toxicity
+from tallyframe.llm import (clustering, contamination, fingerprints, html, neighbours, ordering, packing, passages, quality,
+                            similarity, toxicity, whitening)
+from tallyframe.llm.storage import materialise
 from tallyframe.session import fresh_dir
 from tallyframe.sources.tables import load_table
 
@@ -69,3 +73,25 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return similarity.near_duplicates(load_table(spark, base, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """All embeddings along their 32 strongest components, at equal spread."""
+    return whitening.whitened(load_table(spark, base, "embeddings"))
+
+
+def near_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of nearly equal embeddings with the same label; one of each is kept."""
+    return neighbours.near_vectors(load_table(spark, base, "embeddings")).withColumn("kept", F.expr("vec_id = component_id"))
+
+
+def embedding_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """All embeddings in 40 clusters after five rounds, with the clusters' sums of
+    squared distances and digests of their centroids."""
+    found, centres = clustering.clusters(load_table(spark, base, "embeddings"), k=40, rounds=5, size=64, seed=2)
+    found = materialise(found, "clusters")
+    inertia = dict(found.groupBy("cluster").agg(F.sum("distance")).collect())
+    digests = [(c, inertia.get(c, 0), sum(inertia.values()), sha256(",".join(map(str, centre)).encode()).hexdigest())
+               for c, centre in enumerate(centres.tolist())]
+    about = spark.createDataFrame(digests, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(about), "cluster").select("vec_id", "cluster", "distance", *about.columns[1:])
