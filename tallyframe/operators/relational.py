@@ -183,6 +183,21 @@ def cogroup_all(inputs: dict[str, tuple[DataFrame, str]], key: str) -> DataFrame
     return grouped.select(F.col("__key").alias(key), *[_expand(F.col(el)).alias(bag) for el, bag in zip(elements, inputs)])
 
 
+def cogroup_parts(inputs: dict[str, tuple[DataFrame, str]], key: str, part_size: int = 1000,
+                  with_key: bool = True) -> DataFrame:
+    """:func:`cogroup_all` in parts of at most ``part_size`` rows of each input:
+    one row per key and part (1 first), so no row grows with the largest group.
+    Elements of a key's parts, read in order, are those of its whole bags; without
+    ``with_key`` they leave the key out."""
+    parts = None
+    for bag, (df, column) in inputs.items():
+        fields = [c for c in df.columns if with_key or c != column]
+        bags = group_bag(df, column, bag, fields, fields, part_size).withColumnRenamed(column, key)
+        parts = bags if parts is None else parts.join(bags, [key, "chunk"], "full")
+    return parts.select(key, (F.col("chunk") + 1).alias("part"),
+                        *[F.coalesce(bag, F.array().cast(parts.schema[bag].dataType)).alias(bag) for bag in inputs])
+
+
 def join_inner(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     return join_on_key(left, right, left_key, right_key, "inner")
 

@@ -1,13 +1,14 @@
-"""Sessions: runs of one user's events separated by gaps of at most ``gap``.
-
-A window partitioned by user would put each user's whole history in one task,
-so a user holding a large share of the log would stall the job. Instead the
-events are range-sorted by (user, time) over many partitions and
-materialised once; each row is compared with the row before it, taking the
-row before a partition's first row from a table with one row per partition;
-and session numbers are running counts of session starts, offset per
-partition the same way. Every per-partition table has one row per partition,
-so its size is bounded by the partition count.
+"""Sessions and steps in users' histories.
+
+Sessions are runs of one user's events with gaps of at most ``gap_seconds``. All
+events of a user in one slot of that length belong together, so each task first
+reduces its events to one row per user and slot. What is then put in order for a
+user is bounded by the time that the log covers, however many events there are.
+
+Steps from one event to the next need every event. They are range-sorted by
+(user, time) over many partitions and materialised once; each row is compared with
+the row before it, taking the row before a partition's first row from a table with
+one row per partition.
 """
 
 from __future__ import annotations
@@ -39,14 +40,6 @@ def seconds_since_previous(ts_col: str) -> Column:
     return F.unix_seconds(F.col(ts_col)) - F.unix_seconds(F.col("__prev")[ts_col])
 
 
-def session_starts(df: DataFrame, user_col: str, ts_col: str, gap_seconds: int) -> DataFrame:
-    """Rows of ``df`` (non-NULL user and time) with ``__new``: whether the row
-    starts a session, and ``__pid``/``__ord`` giving its place in time order."""
-    rows = with_previous(df, [user_col, ts_col])
-    same = (F.col("__prev")[user_col] == F.col(user_col)) & (seconds_since_previous(ts_col) <= gap_seconds)
-    return rows.withColumn("__new", ~F.coalesce(same, F.lit(False))).drop("__prev")
-
-
 def next_steps(df: DataFrame, user_col: str, ts_col: str, value_col: str, gap_seconds: int = 1800) -> DataFrame:
     """``(value_col, next_<value_col>, n, users)``: how often a user's event with
     one value is followed by one with another within ``gap_seconds``, and for how
@@ -62,19 +55,30 @@ def next_steps(df: DataFrame, user_col: str, ts_col: str, value_col: str, gap_se
     return per_user.groupBy(*pair).agg(F.sum("count").alias("n"), F.count("*").alias("users"))
 
 
+def session_parts(df: DataFrame, user_col: str, ts_col: str, gap_seconds: int = 1800) -> DataFrame:
+    """``user_col, first_time, last_time, n`` of each user's events per slot of
+    ``gap_seconds``, which :func:`joined_sessions` puts together."""
+    slot = F.floor(F.unix_seconds(F.col(ts_col)) / gap_seconds).alias("__slot")
+    return df.where(F.col(user_col).isNotNull() & F.col(ts_col).isNotNull()).groupBy(user_col, slot).agg(
+        F.min(ts_col).alias("first_time"), F.max(ts_col).alias("last_time"), F.count(F.lit(1)).alias("n")).drop("__slot")
+
+
+def joined_sessions(parts: DataFrame, user_col: str, gap_seconds: int = 1800) -> DataFrame:
+    """Sessions from parts of sessions, which may overlap: parts of one user at
+    most ``gap_seconds`` apart are one session. Sessions can be joined with later
+    parts again."""
+    order = Window.partitionBy(user_col).orderBy("first_time", "last_time")
+    reach = F.max("last_time").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.unix_seconds("first_time") - F.unix_seconds(reach) > gap_seconds, F.lit(True))
+    return (parts.withColumn("__new", apart.cast("int")).withColumn("__session", F.sum("__new").over(order))
+            .groupBy(user_col, "__session").agg(F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"),
+                                                F.sum("n").alias("n")).drop("__session"))
+
+
 def sessions(df: DataFrame, user_col: str, ts_col: str, gap_seconds: int = 1800) -> DataFrame:
     """One row per session: user, first and last time, and number of events.
     Events of one user belong to one session while each follows the previous
     one by at most ``gap_seconds``."""
-    rows = session_starts(df.select(user_col, ts_col).where(F.col(user_col).isNotNull() & F.col(ts_col).isNotNull()),
-                          user_col, ts_col, gap_seconds)
-    flag = F.col("__new").cast("int")
-    in_part = Window.partitionBy(_PID).orderBy("__ord").rowsBetween(Window.unboundedPreceding, 0)
-    counted = rows.withColumn("__local", F.sum(flag).over(in_part))
-    totals = rows.groupBy(_PID).agg(F.sum(flag).alias("__n"))
-    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(_PID, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
-    numbered = counted.join(F.broadcast(offsets), _PID).withColumn("session", F.col("__off") + F.col("__local"))
-    return numbered.groupBy("session").agg(
-        F.max(user_col).alias(user_col), F.min(ts_col).alias("session_start"),
-        F.max(ts_col).alias("session_end"), F.count(F.lit(1)).alias("searches")).drop("session")
+    found = joined_sessions(session_parts(df, user_col, ts_col, gap_seconds), user_col, gap_seconds)
+    return found.select(user_col, F.col("first_time").alias("session_start"), F.col("last_time").alias("session_end"),
+                        F.col("n").alias("searches"))

@@ -6,10 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.common import with_computed
-from tallyframe.functions.json import string_field, with_fields
+from tallyframe.functions.json import with_fields, with_string_fields
 from tallyframe.functions.times import parse_log_time, utc_date
-from tallyframe.operators.relational import group_bag
+from tallyframe.operators.relational import cogroup_parts
+from tallyframe.operators.graph import destinations
 from tallyframe.operators.sessions import next_steps
 from tallyframe.plans import feed
 from tallyframe.plans.search_log import _log_time_sql, search_log, search_log2
@@ -46,21 +46,41 @@ def user_retention_by_day(spark: SparkSession, base: str) -> DataFrame:
     return users.withColumn("cohort", cohort).withColumn("share", F.col("users") / F.col("cohort"))
 
 
+def log_match_job(spark: SparkSession, base: str, seconds: int = 600) -> DataFrame:
+    """The searches that one user made in both logs at most ten minutes apart.
+    Times fall into slots of that length, and a search meets those of the other log
+    in its own slot and the two beside it, so a busy user is spread over slots."""
+    def timed(log: DataFrame, prefix: str) -> DataFrame:
+        return (log.select("username", *[F.col(c).alias(prefix + c) for c in log.columns if c != "username"],
+                           F.unix_seconds(parse_log_time("time")).alias(prefix + "at"))
+                .where(F.col("username").isNotNull() & F.col(prefix + "at").isNotNull()))
+
+    left, right = timed(search_log(spark, base), "l_"), timed(search_log2(spark, base), "r_")
+    slot = F.floor(F.col("r_at") / seconds)
+    near = right.withColumn("slot", F.explode(F.array(slot - 1, slot, slot + 1)))
+    apart = F.col("r_at") - F.col("l_at")
+    return (left.withColumn("slot", F.floor(F.col("l_at") / seconds)).join(near, ["username", "slot"])
+            .where(F.abs(apart) <= seconds)
+            .select("username", "l_time", "l_query", "r_time", "r_keyword", apart.alias("seconds")))
+
+
+def query_destinations_job(spark: SparkSession, base: str) -> DataFrame:
+    """How much users' searches tend to lead to each query: the share of time that
+    a reader spends there who follows the logged changes of query from step to
+    step, and starts anew from any query with a chance of 15 % or where none leads on."""
+    return destinations(query_refinements_job(spark, base), "query", "next_query", "n")
+
+
 def user_data_export_job(spark: SparkSession, base: str, part_size: int = 1000) -> DataFrame:
     """Everything held about each user, in parts of at most ``part_size`` records
     of each input, so no row grows with the busiest user."""
     lines = with_fields(feed.feed_lines(spark, base).select("path", "line_no", "line"))
-    user = F.when(F.try_element_at("fields", F.lit("user")).isNotNull(), string_field("line", "fields", "user"))
-    owned = with_computed(lines.where("fields IS NOT NULL"), username=user)
-    inputs = {"log": (search_log(spark, base), ["time", "query"]),
-              "log2": (search_log2(spark, base), ["time", "keyword"]),
-              "feed": (owned, ["path", "line_no", "line"])}
-    parts = None
-    for name, (rows, fields) in inputs.items():
-        bags = group_bag(rows.where("username IS NOT NULL"), "username", name, fields, fields, part_size)
-        parts = bags if parts is None else parts.join(bags, ["username", "chunk"], "full")
-    return parts.select("username", (F.col("chunk") + 1).alias("part"),
-                        *[F.coalesce(name, F.array().cast(parts.schema[name].dataType)).alias(name) for name in inputs])
+    named = lines.where(F.try_element_at("fields", F.lit("user")).isNotNull())
+    owned = with_string_fields(named, {"user": "username"}, "line")
+    inputs = {"log": search_log(spark, base), "log2": search_log2(spark, base), "feed": owned.select(
+        "username", "path", "line_no", "line")}
+    named = {name: (rows.where("username IS NOT NULL"), "username") for name, rows in inputs.items()}
+    return cogroup_parts(named, "username", part_size, with_key=False)
 
 
 # Reference SQL (DuckDB) for the jobs above.
@@ -75,6 +95,14 @@ SELECT query, next_query, count(*) AS n, count(DISTINCT username) AS users
 FROM p WHERE gap <= 1800 AND query <> next_query GROUP BY query, next_query
 """
 
+LOG_MATCH_JOB_SQL = f"""
+WITH l AS (SELECT *, {_log_time_sql('time')} AS ts FROM search_log),
+r AS (SELECT *, {_log_time_sql('time')} AS ts FROM search_log2)
+SELECT l.username, l.time AS l_time, l.query AS l_query, r.time AS r_time, r.keyword AS r_keyword,
+       CAST(epoch(r.ts) - epoch(l.ts) AS BIGINT) AS seconds
+FROM l JOIN r ON l.username = r.username AND abs(epoch(r.ts) - epoch(l.ts)) <= 600
+"""
+
 QUERY_SPELLING_GROUPS_SQL = r"""
 WITH q AS (SELECT query, count(*) AS n FROM search_log WHERE query IS NOT NULL GROUP BY query)
 SELECT trim(regexp_replace(lower(replace(query, '"', '')), '[ \t\n\r\f]+', ' ', 'g'), ' ') AS form,

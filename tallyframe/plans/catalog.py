@@ -7,10 +7,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.plans import behaviour, cells, corpus, dates, feed, ledger, report, search_log, word_scores
+from tallyframe.plans import audience, behaviour, cells, corpus, dates, feed, ledger, report, search_log, word_scores
 from tallyframe.streaming import jobs as streaming
 
-_MODULES = [search_log, behaviour, report, corpus, feed, word_scores, ledger, cells, dates, streaming]
+_MODULES = [search_log, behaviour, audience, report, corpus, feed, word_scores, ledger, cells, dates, streaming]
 _HELPERS = {"search_log", "search_log2", "corpus_lines", "feed_lines", "feed_records", "scored_words",
             "scored_lines", "cell_versions", "cell_updates", "date_inputs", "records_table",
             "search_log_report"}

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.operators import cells as cl
+from tallyframe.operators.asof import as_of
 from tallyframe.plans.jobs import job_base
 from tallyframe.sources.tables import load_table
 from tallyframe.tables import SnapshotTable, apply_in_rounds, seq_batches
@@ -68,6 +69,12 @@ def cells_change_report(spark: SparkSession, base: str) -> DataFrame:
     return cl.cell_changes(cell_versions(spark, base), cell_updates(spark, base))
 
 
+def cells_write_audit_job(spark: SparkSession, base: str) -> DataFrame:
+    """Each write of the batch with the value that its cell had in the table at
+    the write's own time, and whether the table already had a later version."""
+    return as_of(cell_updates(spark, base), cell_versions(spark, base), cl.CELL, "ts", "seq", ["value"])
+
+
 def cells_version_history(spark: SparkSession, base: str) -> DataFrame:
     """Every version of every cell after the batch, ranked newest first."""
     both = cell_versions(spark, base).unionByName(cell_updates(spark, base))
@@ -126,6 +133,12 @@ SELECT row_key, family, qualifier, ts, seq, value,
 FROM (SELECT * FROM cell_versions UNION ALL SELECT * FROM cell_updates)
 """
 
+CELLS_WRITE_AUDIT_JOB_SQL = """
+SELECT u.*, max_by(v.ts, (v.ts, v.seq)) FILTER (WHERE v.ts <= u.ts) AS old_ts,
+       max_by(v.value, (v.ts, v.seq)) FILTER (WHERE v.ts <= u.ts) AS old_value, coalesce(bool_or(v.ts > u.ts), false) AS late
+FROM cell_updates u LEFT JOIN cell_versions v USING (row_key, family, qualifier) GROUP BY ALL
+"""
+
 CELLS_ROW_MAPS_SQL = f"""
 WITH n AS ({_newest_sql("SELECT * FROM cell_versions")})
 SELECT row_key, map_from_entries(list({{'k': family || ':' || qualifier, 'v': value}}

@@ -4,6 +4,7 @@ ten modulo buckets, and bucket counts."""
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from tallyframe.operators.fields import int_field, mod_bucket
 from tallyframe.operators.ranking import number_sorted, number_within_groups, sorted_materialised
 from tallyframe.plans.jobs import new_run
+from tallyframe.session import fresh_dir
+from tallyframe.sources.tables import load_table
 from tallyframe.sources.text import job_lines
 
 
@@ -45,6 +48,23 @@ def ledger_bucket_export_job(spark: SparkSession, base: str | None, out: str | N
     return numbered.select("bucket", "pos", "line", "score")
 
 
+def ledger_table_job(spark: SparkSession, base: str, out: str | None = None, rows_per_file: int = 1_000_000) -> DataFrame:
+    """All lines as a typed table that filters on ``record_id`` or on ``score`` read
+    a small part of. Record ids are cut into strips, and each strip by score into as
+    many files, so a file holds a narrow range of both and Parquet's statistics rule
+    most files out for either. A line without an integer third field fails the job."""
+    parts = F.split("line", r"\|", 4)
+    typed = load_table(spark, base, "ledger_lines").select(
+        "path", "line_no", F.get(parts, 0).alias("record_id"), F.get(parts, 1).alias("status"),
+        int_field(F.col("line"), "|", 2, what="score").alias("score"), F.get(parts, 3).alias("note"))
+    strips = max(4, math.ceil(math.sqrt(typed.count() / rows_per_file)))
+    out = out or fresh_dir(spark, "ledger_table_job")
+    (typed.repartitionByRange(strips, "record_id").withColumn("strip", F.spark_partition_id())
+     .repartitionByRange(strips * strips, "strip", "score", "record_id").sortWithinPartitions("score", "record_id").drop("strip")
+     .write.parquet(out))
+    return spark.read.schema(typed.schema).parquet(out)
+
+
 def ledger_bucket_counts(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """Per bucket: lines, distinct lines and the score range."""
     lines = scored_lines(spark, base).withColumn("bucket", mod_bucket("score", n))
@@ -73,3 +93,11 @@ SELECT bucket, count(*) AS lines, count(DISTINCT line) AS distinct_lines,
        min(score) AS min_score, max(score) AS max_score
 FROM s GROUP BY bucket
 """
+
+LEDGER_TABLE_JOB_SQL = r"""
+SELECT path, line_no, split_part(line, '|', 1) AS record_id, split_part(line, '|', 2) AS status,
+       CAST(trim(split_part(line, '|', 3)) AS INTEGER) AS score,
+       CASE WHEN len(line) - len(replace(line, '|', '')) >= 3
+            THEN regexp_extract(line, '^[^|]*\|[^|]*\|[^|]*\|(.*)$', 1, 's') END AS note
+FROM ledger_lines
+"""

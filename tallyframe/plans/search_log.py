@@ -11,12 +11,10 @@ from pyspark.sql import functions as F
 from tallyframe.functions.times import log_hour, parse_log_time, truncate_to_hour
 from tallyframe.operators import relational as rel
 from tallyframe.operators.ranking import limit_rows, top_k_per_group, with_position
-from tallyframe.operators.records import count_records
 from tallyframe.operators.sessions import sessions
 from tallyframe.operators.sketches import approx_distinct_by, approx_quantiles
 from tallyframe.operators.text import phrase_popularity as popular_phrases
 from tallyframe.operators.text import term_counts
-from tallyframe.plans.jobs import run_concurrently
 from tallyframe.session import fresh_dir
 from tallyframe.sources.sinks import write_delimited
 from tallyframe.sources.tables import load_table
@@ -115,6 +113,21 @@ def log_cogroup(spark: SparkSession, base: str) -> DataFrame:
     return rel.cogroup(search_log(spark, base), search_log2(spark, base), "username")
 
 
+def user_query_bag_parts(spark: SparkSession, base: str, part_size: int = 1000) -> DataFrame:
+    """The bags of :func:`user_query_bags` in parts of at most ``part_size`` pairs,
+    numbered from 1 for each user."""
+    bags = rel.group_bag(user_query_pairs(spark, base), "username", "bag", fields=["username", "query"],
+                         order=["query", "username"], chunk_size=part_size)
+    return bags.select("username", (F.col("chunk") + 1).alias("part"), "bag")
+
+
+def log_cogroup_parts(spark: SparkSession, base: str, part_size: int = 1000) -> DataFrame:
+    """The bags of :func:`log_cogroup` in parts of at most ``part_size`` rows of
+    each log."""
+    logs = {"left": (search_log(spark, base), "username"), "right": (search_log2(spark, base), "username")}
+    return rel.cogroup_parts(logs, "username", part_size)
+
+
 def log_sorted_by_user_desc_time(spark: SparkSession, base: str) -> DataFrame:
     """Rows with a query, by username descending, then time and query."""
     order = [F.col("username").desc_nulls_last(), F.col("time").asc_nulls_first(),
@@ -170,23 +183,18 @@ def validated_log(log: DataFrame) -> DataFrame:
     return log.withColumn("reason", F.when(bad_user, F.lit("username")).when(bad_time, F.lit("time")))
 
 
-def validate_log(log: DataFrame, out: str) -> dict:
-    """Write the good rows unchanged to ``<out>/validated`` and the bad rows
-    with their reason to ``<out>/quarantine``; returns the row counts."""
-    checked = validated_log(log)
-    good, good_obs = count_records(checked.where(F.col("reason").isNull()).drop("reason"), "good")
-    bad, bad_obs = count_records(checked.where(F.col("reason").isNotNull()), "bad")
-    run_concurrently([lambda: good.write.mode("errorifexists").parquet(f"{out}/validated"),
-                      lambda: bad.write.mode("errorifexists").parquet(f"{out}/quarantine")])
-    return {"good": int(good_obs.get["good"]), "bad": int(bad_obs.get["bad"])}
-
-
 def log_field_validation(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Validate the log into a validated and a quarantine table; returns the
-    quarantined rows with their reason."""
+    """Check every row of the log. One pass writes good rows to
+    ``<out>/rows/part=validated`` and bad ones with their reason to
+    ``part=quarantine``; ``<out>/report`` then holds the number of good and of bad
+    rows. Returns the quarantine."""
     out = out or fresh_dir(spark, "log_field_validation")
-    validate_log(search_log(spark, base), out)
-    return spark.read.parquet(f"{out}/quarantine")
+    part = F.when(F.col("reason").isNull(), "validated").otherwise("quarantine").alias("part")
+    checked = validated_log(search_log(spark, base)).select("*", part)
+    checked.write.partitionBy("part").parquet(f"{out}/rows")
+    stored = spark.read.schema(checked.schema).parquet(f"{out}/rows")
+    stored.agg(F.count_if(F.col("reason").isNull()).alias("good"), F.count("reason").alias("bad")).write.parquet(f"{out}/report")
+    return stored.where("part = 'quarantine'").drop("part")
 
 
 def phrase_popularity(spark: SparkSession, base: str) -> DataFrame:
@@ -283,6 +291,27 @@ SELECT coalesce(l.k, r.k) AS username,
 FROM l FULL JOIN r ON l.k = r.k
 """
 
+USER_QUERY_BAG_PARTS_SQL = """
+SELECT username, (pos - 1) // 1000 + 1 AS part, list({'username': username, 'query': query} ORDER BY pos) AS bag
+FROM (SELECT username, query, row_number() OVER (PARTITION BY username ORDER BY query) AS pos
+      FROM search_log WHERE query IS NOT NULL)
+GROUP BY username, part
+"""
+
+LOG_COGROUP_PARTS_SQL = """
+WITH l AS (
+  SELECT username, (pos - 1) // 1000 + 1 AS part, list({'username': username, 'time': time, 'query': query} ORDER BY pos) AS bag
+  FROM (SELECT *, row_number() OVER (PARTITION BY username ORDER BY time NULLS FIRST, query NULLS FIRST) AS pos
+        FROM search_log) GROUP BY username, part),
+r AS (
+  SELECT username, (pos - 1) // 1000 + 1 AS part, list({'username': username, 'time': time, 'keyword': keyword} ORDER BY pos) AS bag
+  FROM (SELECT *, row_number() OVER (PARTITION BY username ORDER BY time NULLS FIRST, keyword NULLS FIRST) AS pos
+        FROM search_log2) GROUP BY username, part)
+SELECT username, part, coalesce(l.bag, CAST([] AS STRUCT(username VARCHAR, time VARCHAR, query VARCHAR)[])) AS "left",
+       coalesce(r.bag, CAST([] AS STRUCT(username VARCHAR, time VARCHAR, keyword VARCHAR)[])) AS "right"
+FROM l FULL JOIN r USING (username, part)
+"""
+
 LOG_SORTED_BY_USER_DESC_TIME_SQL = """
 SELECT row_number() OVER (ORDER BY username DESC NULLS LAST, time ASC NULLS FIRST, query ASC NULLS FIRST) AS pos,
        username, time, query

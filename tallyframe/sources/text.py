@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -16,6 +16,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``path, line_no, line`` of text files. Large plain files are read in
+    several parts; a part's first line number follows from the number of lines in
+    the parts before it."""
+    rows = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("__part"),
+        F.monotonically_increasing_id().alias("__at"), F.col("value").alias("line"))
+    parts = rows.groupBy("path", "__part").agg(F.min("__at").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy("path").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    begin = parts.select("path", "__part", "__first", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before"))
+    return rows.join(begin, ["path", "__part"]).select(
+        "path", (F.col("__before") + F.col("__at") - F.col("__first") + 1).alias("line_no"), "line")
+
+
 def job_lines(spark: SparkSession, base: str | None, name: str, files: str | None = None) -> DataFrame:
     """The ``line`` column a job works on: of the text files in ``files`` if
     given, else of the table ``name`` in the folder ``base``."""

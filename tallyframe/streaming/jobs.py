@@ -19,11 +19,12 @@ from tallyframe.operators import cells as cl
 from tallyframe.operators import text as tx
 from tallyframe.operators.ranking import top_k_per_group
 from tallyframe.operators.records import keyword_counts
+from tallyframe.operators.sessions import joined_sessions, session_parts
 from tallyframe.plans import feed
 from tallyframe.plans.cells import CELLS_PUT_JOB_SQL
 from tallyframe.plans.corpus import WORD_COUNT_JOB_SQL
 from tallyframe.plans.feed import KEYWORD_MOOD_JOB_SQL
-from tallyframe.plans.search_log import DISTINCT_LOG_ROWS_SQL, TOP_QUERIES_PER_HOUR_SQL, _log_time_sql
+from tallyframe.plans.search_log import DISTINCT_LOG_ROWS_SQL, TOP_QUERIES_PER_HOUR_SQL, USER_SESSIONS_SQL, _log_time_sql
 from tallyframe.session import fresh_dir
 from tallyframe.sources.tables import load_table
 from tallyframe.streaming.sinks import BatchLog, RunningCounts, RunningTable, run_available, stream_table
@@ -39,6 +40,8 @@ USER = [StructField("username", StringType())]
 LABEL = [StructField("label", StringType())]
 HOUR = [StructField("hour", IntegerType()), StructField("query", StringType())]
 WINDOW = [StructField("window_start", TimestampType()), StructField("query", StringType())]
+SESSIONS = StructType([*USER, StructField("first_time", TimestampType()), StructField("last_time", TimestampType()),
+                       StructField("n", LongType())])
 CELLS = StructType([*(StructField(c, StringType()) for c in cl.CELL), StructField("ts", LongType()),
                     StructField("seq", LongType()), StructField("value", StringType())])
 
@@ -224,12 +227,40 @@ def stream_cells_upsert(spark: SparkSession, base: str, state_dir: str | None =
     return table.read()
 
 
+def _sessions(spark: SparkSession, state: str) -> RunningTable:
+    return RunningTable(spark, f"{state}/sessions", SESSIONS, lambda parts: joined_sessions(parts, "username"))
+
+
+def current_sessions(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The sessions that :func:`stream_user_sessions` has in ``state_dir`` after its
+    last batch."""
+    return _sessions(spark, state_dir.rstrip("/")).read()
+
+
+def stream_user_sessions(spark: SparkSession, base: str, state_dir: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each user's search sessions, split at gaps of more than 30 minutes. A batch
+    stores the parts of sessions that its rows make up; parts are joined when read,
+    so a late row extends a session or closes the gap between two."""
+    state = _state(spark, state_dir, "stream_user_sessions")
+    table = _sessions(spark, state)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        table.add(session_parts(batch.withColumn("ts", parse_log_time("time")), "username", "ts"), batch_id)
+
+    run_available(stream_table(spark, base, "search_log", max_files_per_trigger), handle, f"{state}/checkpoint")
+    return table.read()
+
+
 # Reference SQL: once every row has arrived, each stream equals its batch job.
 STREAM_WORD_COUNT_SQL = WORD_COUNT_JOB_SQL
 STREAM_KEYWORD_MOOD_COUNTS_SQL = KEYWORD_MOOD_JOB_SQL
 STREAM_TOP_QUERIES_PER_HOUR_SQL = TOP_QUERIES_PER_HOUR_SQL
 STREAM_LOG_DEDUP_SQL = DISTINCT_LOG_ROWS_SQL
 STREAM_CELLS_UPSERT_SQL = CELLS_PUT_JOB_SQL
+STREAM_USER_SESSIONS_SQL = f"""
+SELECT username, session_start AS first_time, session_end AS last_time, searches AS n FROM ({USER_SESSIONS_SQL})
+"""
 STREAM_SEARCHES_PER_USER_SQL = """
 SELECT username, count(*) AS n FROM search_log
 WHERE query IS NOT NULL AND username IS NOT NULL GROUP BY username

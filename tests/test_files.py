@@ -157,12 +157,14 @@ def test_log_validation_writes_both_tables(spark, data_root, scratch):
     from tallyframe.plans import search_log
     base = f"{data_root}/odd"
     out = os.path.join(scratch, "validation")
-    counts = search_log.validate_log(search_log.search_log(spark, base), out)
-    good = spark.read.parquet(os.path.join(out, "validated"))
-    bad = spark.read.parquet(os.path.join(out, "quarantine"))
+    bad = search_log.log_field_validation(spark, base, out)
+    counts = spark.read.parquet(os.path.join(out, "report")).first()
+    good = spark.read.parquet(os.path.join(out, "rows", "part=validated")).drop("reason")
+    log = search_log.search_log(spark, base)
     assert good.columns == ["username", "time", "query"] and "reason" in bad.columns
     assert (good.count(), bad.count()) == (counts["good"], counts["bad"])
-    assert counts["good"] + counts["bad"] == search_log.search_log(spark, base).count()
+    assert good.unionByName(bad.drop("reason")).exceptAll(log).count() == 0
+    assert counts["good"] + counts["bad"] == log.count()
 
 
 def test_date_quarantine_lists_invalid_text(spark, data_root, scratch):

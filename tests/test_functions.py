@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tallyframe.functions.json import fields_as_text, json_object_fields, string_field
+from tallyframe.functions.json import fields_as_text, json_object_fields, with_string_fields
 from tallyframe.functions.text import adjacent_pairs, is_blank, tokenize_space, tokenize_whitespace
 from tallyframe.functions.times import day_span, format_instant, log_hour, parse_date_text, parse_log_time
 
@@ -39,8 +39,8 @@ def test_adjacent_pairs(spark):
 def parsed(spark, lines):
     df = one_col(spark, lines, "line")
     fields = json_object_fields("line")
-    return df.select("line", fields_as_text(fields).alias("record"),
-                     string_field("line", fields, "keyword").alias("kw")).collect()
+    typed = with_string_fields(df.withColumn("fields", fields), {"keyword": "kw"}, "line")
+    return typed.select("line", fields_as_text("fields").alias("record"), "kw").collect()
 
 
 def test_json_objects_values(spark):

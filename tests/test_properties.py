@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyframe.functions.json import fields_as_text, string_field, with_fields
+from tallyframe.functions.json import fields_as_text, with_string_fields, with_fields
 from tallyframe.functions.text import tokenize_space, tokenize_whitespace
 from tallyframe.operators import relational as rel
 from tallyframe.operators import text as tx
@@ -89,8 +89,8 @@ def python_object(line):
 @given(st.lists(json_line(), min_size=30, max_size=60))
 def test_strict_json_matches_python(spark, lines):
     df = with_fields(spark.createDataFrame([(x,) for x in lines], "line string"), "line", "fields")
-    rows = df.select("line", fields_as_text("fields").alias("record"),
-                     string_field("line", "fields", "keyword").alias("kw")).collect()
+    typed = with_string_fields(df, {"keyword": "kw"}, "line")
+    rows = typed.select("line", fields_as_text("fields").alias("record"), "kw").collect()
     for r in rows:
         obj = python_object(r.line)
         if obj is None:

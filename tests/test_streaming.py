@@ -35,6 +35,7 @@ CASES = [
     ("stream_top_queries_per_hour", "search_log", lambda s, b: search_log.top_queries_per_hour(s, b)),
     ("stream_keyword_mood_counts", "keyword_feed", lambda s, b: feed.keyword_mood_job(s, b)),
     ("stream_log_dedup", "search_log", lambda s, b: search_log.distinct_log_rows(s, b)),
+    ("stream_user_sessions", "search_log", lambda s, b: search_log.user_sessions(s, b).toDF("username", "first_time", "last_time", "n")),
     ("stream_feed_records", "keyword_feed", lambda s, b: feed.json_records_table(s, b)),
 ]
 
