@@ -1,53 +1,67 @@
 """Removal of passages that earlier documents already have.
 
-Texts are cut into lines. A line's digest is grouped over all documents, and the
-first occurrence (lowest ``doc_id``, then position) stays. Later copies go where
-they make up a passage: neighbouring repeated lines of at least ``MIN_WORDS``
-words together. Short formulas, such as a licence line, stay everywhere.
+Texts are cut into sentences and lines. The digest of each such unit is grouped
+over all documents, and the first occurrence (lowest ``doc_id``, then position)
+stays. Later copies go where they make up a passage: neighbouring repeated units
+of at least ``MIN_WORDS`` words together. Short formulas, such as a licence line,
+stay everywhere, and so does the part of a sentence that a passage begins or ends in.
 """
 
 from __future__ import annotations
 
+import re
+from hashlib import blake2b
+
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tallyframe.llm.storage import materialise, small_side
+from tallyframe.llm.storage import materialise
+
+MIN_WORDS = 25
+
+#: What closes a sentence or a line; it belongs to the unit that it closes.
+_END = re.compile(r"[.!?]+\s+|[。！？]+\s*|\n+")
+
 
-MIN_WORDS = 40
+def units(text: str):
+    """``(start, end, words, digest)`` of each sentence or line with words. White
+    space is evened out and letters are lowered before hashing."""
+    at = 0
+    for end in [*(m.end() for m in _END.finditer(text)), len(text)]:
+        words = text[at:end].lower().split()
+        if words:
+            yield at, end, len(words), blake2b(" ".join(words).encode("utf-8", "surrogatepass"), digest_size=16).digest()
+        at = end
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """``(node, doc_id, line, nth, words, digest)`` for lines with text, ``nth``
-    counting only those. White space is evened out and letters are lowered
-    before hashing."""
-    lines = F.filter(F.transform(F.split("text", "\n"), lambda raw, line: F.struct(line.alias("line"), F.trim(
-        F.lower(F.regexp_replace(raw, r"[\s\x{A0}]+", " "))).alias("even"))), lambda x: x.even != "")
-    return (docs.select("node", "doc_id", F.posexplode(lines).alias("nth", "x"))
-            .select("node", "doc_id", "x.line", "nth", F.size(F.split("x.even", " ")).alias("words"),
-                    F.unhex(F.substring(F.sha2("x.even", 256), 1, 32)).alias("digest")))
+def _unit_rows(batches):
+    for batch in batches:
+        for first in range(0, batch.num_rows, 500):
+            part = batch.slice(first, 500)
+            rows = [(node, doc_id, nth, *unit) for node, doc_id, text in zip(*(part.column(c).to_pylist() for c in ("node", "doc_id", "text")))
+                    for nth, unit in enumerate(units(text or ""))]
+            if rows:
+                names = ["node", "doc_id", "nth", "start", "end", "words", "digest"]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if n == "digest" else pa.int64())
+                                                  for n, c in zip(names, zip(*rows))], names)
 
 
-def _cut(text: str, spans: list[tuple[int, int]]) -> tuple[str, list[tuple[int, int]]]:
-    """``text`` without the lines from the first to the last of each span, and
-    the start and length of what went."""
-    lines, starts = text.split("\n"), [0]
-    for line in lines:
-        starts.append(starts[-1] + len(line) + 1)
-    gone = [(starts[first], min(starts[last + 1], len(text)) - starts[first]) for first, last in spans]
+def _cut(text: str, spans: list[tuple[int, int]]) -> str:
+    """``text`` without the given stretches, each from its start to its end."""
     at, kept = 0, []
-    for start, length in gone:
+    for start, end in spans:
         kept.append(text[at:start])
-        at = start + length
-    return "".join([*kept, text[at:]]), gone
+        at = end
+    return "".join([*kept, text[at:]])
 
 
-def _cut_lines(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
-    out = [(None, None) if s is None else _cut(t, sorted((x["first"], x["last"]) for x in s))
-           for t, s in zip(text, spans)]
-    return pd.DataFrame({"text": [t for t, _ in out],
-                         "removed": [g and [{"start": a, "length": n} for a, n in g] for _, g in out]})
+def _cut_spans(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
+    found = [None if s is None else sorted((x["start"], x["end"]) for x in s) for s in spans]
+    return pd.DataFrame({"text": [None if s is None else _cut(t, s) for t, s in zip(text, found)],
+                         "removed": [s and [{"start": a, "length": b - a} for a, b in s] for s in found]})
 
 
 def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -63,20 +77,20 @@ def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     columns = [c for c in docs.columns if c not in ("removed", "n_removed")]
     node = F.xxhash64(F.col("doc_id").cast("string"), F.col("text"))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", node.alias("node"))
-    lines = materialise(_lines(rows), "lines")
+    found = materialise(rows.select("node", "doc_id", "text").mapInArrow(
+        _unit_rows, "node long, doc_id long, nth long, start long, end long, words long, digest binary"), "units")
     rank = F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)), F.col("node"), F.col("nth"))
-    again = lines.groupBy("digest").agg(F.min(rank).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    later = lines.join(small_side(materialise(again.select("digest", "first"), "repeats")), "digest").where(
-        rank != F.col("first"))
-    later = later.select("node", "line", "nth", "words").distinct()
+    again = found.groupBy("digest").agg(F.min(rank).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    later = found.join(materialise(again.select("digest", "first"), "repeats"), "digest").where(rank != F.col("first"))
+    later = later.select("node", "nth", "start", "end", "words").distinct()
     run = F.col("nth") - F.row_number().over(Window.partitionBy("node").orderBy("nth"))
     passages = (later.withColumn("run", run).groupBy("node", "run")
-                .agg(F.min("line").alias("first"), F.max("line").alias("last"), F.sum("words").alias("words"))
+                .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"))
                 .where(F.col("words") >= min_words))
-    spans = materialise(passages.groupBy("node").agg(F.collect_list(F.struct("first", "last")).alias("spans")), "passages")
-    cutter = F.pandas_udf(_cut_lines, "text string, removed array<struct<start:long,length:long>>")
+    spans = materialise(passages.groupBy("node").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "passages")
+    cutter = F.pandas_udf(_cut_spans, "text string, removed array<struct<start:long,length:long>>")
     cut = (docs.select(F.struct(*columns).alias("row"), "text", node.alias("node"))
-           .join(small_side(spans), "node", "left").withColumn("cut", cutter("text", "spans")))
+           .join(spans, "node", "left").withColumn("cut", cutter("text", "spans")))
     return cut.select(
         *[F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.col("cut.text")).alias(c) if c == "text"
           else F.col("row")[c].alias(c) for c in columns],

@@ -2,6 +2,7 @@
 brute force. The texts are made up."""
 
 import hashlib
+import itertools
 import random
 import re
 from collections import Counter
@@ -98,6 +99,38 @@ def test_repeated_passages_go_and_short_lines_stay(spark):
     assert without_repeats(docs.limit(0)).count() == 0
 
 
+def test_repeated_sentences_inside_lines_match_brute_force(spark):
+    rng, vocabulary = random.Random(8), [f"word{i}" for i in range(900)]
+
+    def sentence():
+        return " ".join(rng.choices(vocabulary, k=rng.randint(3, 20))).capitalize() + rng.choice(".!?")
+
+    shared = [" ".join(sentence() for _ in range(8)) for _ in range(6)]
+    texts = []
+    for i in range(60):
+        parts = [sentence() for _ in range(rng.randint(2, 9))]
+        if i % 2:
+            parts.insert(rng.randrange(len(parts)), rng.choice(shared))
+        texts.append(rng.choice([" ", "  ", "\n"]).join(parts))
+    seen, expected = set(), []
+    for text in texts:  # in order of id, so the first occurrence is the one that was seen first
+        pieces = re.split(r"(?<=[.!?])(\s+)", text)
+        whole = ["".join(pieces[i:i + 2]) for i in range(0, len(pieces), 2) if "".join(pieces[i:i + 2]).strip()]
+        again = [" ".join(u.lower().split()) in seen for u in whole]
+        seen |= {" ".join(u.lower().split()) for u in whole}
+        kept = []
+        for repeated, run in itertools.groupby(zip(again, whole), key=lambda x: x[0]):
+            run = "".join(u for _, u in run)
+            kept.append("" if repeated and len(run.split()) >= 25 else run)
+        expected.append("".join(kept))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted(without_repeats(docs).collect())
+    assert [r.text for r in found] == expected
+    assert sum(r.n_removed > 0 for r in found) > 15
+    exact = without_repeats(docs, min_words=1).where("n_removed > 0").count()
+    assert exact >= sum(r.n_removed > 0 for r in found)
+
+
 def test_fingerprints_follow_edits(spark, docs, texts):
     rows = sorted(((r.doc_id, r.text or "") for r in docs.collect() if r.doc_id != 5), key=lambda r: (r[0] is not None, r[0]))
     got = {r.doc_id: r for r in edit_report(docs.where("doc_id is null or doc_id <> 5")).collect()}
