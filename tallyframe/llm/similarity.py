@@ -16,8 +16,9 @@ lost.
 
 Links are found without listing the pairs of a group. First each document is
 compared with the first one under each of its signatures, which joins most of a
-group. Then only documents under one signature that are still apart are
-compared with each other.
+group. Documents that are still apart from others under a signature are compared
+with a few other ones of it, again and again until that joins nothing more. Only
+what remains apart then is compared pair by pair.
 """
 
 from __future__ import annotations
@@ -36,6 +37,10 @@ from tallyframe.llm.storage import materialise, small_side
 COMMON = 64
 #: Documents under one signature that one task compares with as many others.
 BLOCK = 2000
+#: Documents under a signature that those still apart are compared with at a time.
+LEADERS = 4
+#: Pairs that a task collects before it sends them on.
+_PAIRS = 50_000
 _CHUNK = 500
 _GROUP_BITS, _BAND_BITS = 17, 7
 
@@ -54,8 +59,9 @@ def _fold(parity: bytes, size: int) -> np.ndarray:
 
 
 def shingle_sets(docs: DataFrame, words: int = 5) -> DataFrame:
-    """``(node, doc_id, n, digest, parity, members)``: per document its number
-    of distinct shingles and their 32-bit hashes, sorted. Two different
+    """``(node, doc_id, n, digest, brief, parity, members)``: per document its
+    number of distinct shingles, their parity bits in short and in full, and
+    their 32-bit hashes, sorted. Two different
     shingles of a pair of documents share a hash about once in a million pairs;
     ``n`` is counted on 64 bits."""
     def sets(batches):
@@ -65,15 +71,16 @@ def shingle_sets(docs: DataFrame, words: int = 5) -> DataFrame:
                 full = shingles(text.as_py(), words)
                 members = np.unique((full >> np.uint64(32)).astype(np.uint32))
                 digest = mix(np.array([mix(full).sum(dtype=np.uint64)]))[0].astype(np.int64)
-                rows.append((len(full), int(digest), _parity(members) if len(full) else b"", members.tobytes()))
-            n, digest, parity, members = zip(*rows) if rows else ((), (), (), ())
+                parity = _parity(members) if len(full) else b""
+                rows.append((len(full), int(digest), _fold(parity, 64).tobytes() if len(full) else b"", parity, members.tobytes()))
+            n, digest, brief, parity, members = zip(*rows) if rows else ((), (), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("node"), batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(digest, pa.int64()),
-                 pa.array(parity, pa.binary()), pa.array(members, pa.binary())],
-                ["node", "doc_id", "n", "digest", "parity", "members"])
+                 *(pa.array(x, pa.binary()) for x in (brief, parity, members))],
+                ["node", "doc_id", "n", "digest", "brief", "parity", "members"])
 
     rows = docs.select(F.monotonically_increasing_id().alias("node"), F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(sets, "node long, doc_id long, n long, digest long, parity binary, members binary")
+    return rows.mapInArrow(sets, "node long, doc_id long, n long, digest long, brief binary, parity binary, members binary")
 
 
 def bands(percent: int) -> list[int]:
@@ -158,8 +165,8 @@ def _filtered(pairs: DataFrame, test) -> DataFrame:
     """The pairs ``(a, b)`` whose columns ``n_a, n_b, x_a, x_b`` pass ``test``."""
     def rows(batches):
         for batch in batches:
-            columns = [batch.column(c).to_pylist() for c in ("n_a", "n_b", "x_a", "x_b")]
-            passed = pa.array([test(*row) for row in zip(*columns)], pa.bool_())
+            sizes, sets = [batch.column(c).to_pylist() for c in ("n_a", "n_b")], [batch.column(c) for c in ("x_a", "x_b")]
+            passed = pa.array([test(n, m, x.as_buffer(), y.as_buffer()) for n, m, x, y in zip(*sizes, *sets)], pa.bool_())
             yield batch.select(["a", "b"]).filter(passed)
 
     return pairs.select("a", "b", "n_a", "n_b", "x_a", "x_b").mapInArrow(rows, "a long, b long")
@@ -191,23 +198,42 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return _filtered(_with_sets(left, sets.join(small_side(nodes), "node", "left_semi"), "members"), linked)
 
 
-def _still_apart(shared: DataFrame, sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+def _apart(shared: DataFrame, found: DataFrame) -> DataFrame:
+    """``(signature, node, component)`` under signatures whose documents are in
+    different components so far."""
+    placed = shared.join(found, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("component"))
+    mixed = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return materialise(placed.join(mixed.select("signature"), "signature"), "apart")
+
+
+def _joined_by_leaders(apart: DataFrame, sets: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Links between documents and a few others under each of their signatures,
+    which change from turn to turn."""
+    place = F.struct("node", "component")
+    leaders = apart.groupBy("signature").agg(*[
+        F.min_by(place, F.xxhash64("node", F.lit(turn * LEADERS + i))).alias(f"lead{i}") for i in range(LEADERS)])
+    leaders = leaders.select("signature", F.explode(F.array_distinct(F.array(*leaders.columns[1:]))).alias("lead"))
+    pairs = apart.join(leaders, "signature").where(F.col("component") != F.col("lead.component"))
+    pairs = pairs.select(F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b")).distinct()
+    return materialise(similar_pairs(pairs, sets, percent), "links")
+
+
+def _still_apart(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs that share a signature, are in different components so far, and
     whose parity bits (folded to 512) don't rule a link out. A signature with
     very many documents is compared in blocks, each pair of blocks by itself."""
-    under = Window.partitionBy("signature")
-    mixed = (shared.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-             .withColumns({"low": F.min("component").over(under), "high": F.max("component").over(under),
-                           "blocks": F.ceil(F.count("*").over(under) / BLOCK)}).where("low < high"))
+    mixed = apart.withColumn("blocks", F.ceil(F.count("*").over(Window.partitionBy("signature")) / BLOCK))
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     cells = (mixed.withColumn("block", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .select("signature", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
                      "block", "node", "component")
-             .join(sets.select("node", "n", "parity"), "node"))
+             .join(sets.select("node", "n", "brief"), "node"))
 
     def pairs(cell, rows):
-        node, block, component, n, parity = (np.array(x) for x in zip(*rows))
+        *columns, parity = zip(*rows)
+        node, block, component, n = (np.array(x) for x in columns)
+        parity = np.frombuffer(b"".join(parity), dtype=np.uint64).reshape(len(node), -1)
         later = np.arange(len(node))
         for at in range(len(node)):
             ok = (component != component[at]) & (n * 100 >= n[at] * percent) & (n[at] * 100 >= n * percent)
@@ -217,36 +243,42 @@ def _still_apart(shared: DataFrame, sets: DataFrame, found: DataFrame, percent:
             if len(ok):
                 apart = np.bitwise_count(parity[ok] ^ parity[at]).sum(axis=1)
                 ok = ok[apart * (100 + percent) <= (n[ok] + n[at]) * (100 - percent)]
-                yield from ((min(node[at], x), max(node[at], x)) for x in node[ok])
+                yield np.minimum(node[at], node[ok]), np.maximum(node[at], node[ok])
 
     def compare(batches):
-        cell, rows, seen = None, [], set()
+        cell, rows, held = None, [], []
 
-        def flush():
-            if len(rows) > 1:
-                seen.update((int(a), int(b)) for a, b in pairs(cell, rows))
-            if len(seen) > 100_000:
-                yield from send()
+        def send(least: int):
+            if sum(len(a) for a, _ in held) > least:
+                found = np.unique(np.concatenate([np.stack(x, axis=1) for x in held]), axis=0)
+                held.clear()
+                yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
 
-        def send():
-            a, b = zip(*seen) if seen else ((), ())
-            seen.clear()
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+        def compared():
+            for found in pairs(cell, rows) if len(rows) > 1 else ():
+                held.append(found)
+                if len(held) % 100 == 0:
+                    yield from send(_PAIRS)
+            yield from send(_PAIRS)
 
         for batch in batches:
-            for sig, i, j, node, block, component, n, parity in zip(*(c.to_pylist() for c in batch.columns)):
+            for sig, i, j, *row in zip(*(c.to_pylist() for c in batch.columns)):
                 if (sig, i, j) != cell:
-                    yield from flush()
+                    yield from compared()
                     cell, rows = (sig, i, j), []
-                rows.append((node, block, component, n, _fold(parity, 64)))
-        yield from flush()
-        yield from send()
+                rows.append(row)
+        yield from compared()
+        yield from send(0)
 
-    return (cells.select("signature", "i", "j", "node", "block", "component", "n", "parity")
+    return (cells.select("signature", "i", "j", "node", "block", "component", "n", "brief")
             .repartition("signature", "i", "j").sortWithinPartitions("signature", "i", "j")
             .mapInArrow(compare, "a long, b long").distinct())
 
 
+def _as_links(found: DataFrame) -> DataFrame:
+    return found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
     """Per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``n_shingles`` and
     ``component_id``, the smallest ``doc_id`` that links reach. Two documents are
@@ -268,8 +300,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
     stars = shared.join(lead, "signature").where("node > a").select("a", F.col("node").alias("b")).distinct()
     links = materialise(similar_pairs(stars, sets, percent), "links")
     found = materialise(connected(links), "components")
-    rest = similar_pairs(_still_apart(shared, sets, found, percent), sets, percent)
-    found = connected(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(rest))
+    turn, apart = 0, _apart(shared, found)
+    while not (links := _joined_by_leaders(apart, sets, turn, percent)).isEmpty():
+        found = materialise(connected(_as_links(found).unionByName(links)), "components")
+        turn, apart = turn + 1, _apart(apart.select("signature", "node"), found)
+    rest = similar_pairs(_still_apart(apart, sets, percent), sets, percent)
+    found = connected(_as_links(found).unionByName(rest))
     label = first.join(found.withColumnRenamed("node", "first"), "first", "left").select(
         "digest", "n", F.coalesce("component", "first").alias("component"))
     rows = materialise(sets.select("node", "doc_id", "n", "digest").join(label, ["digest", "n"], "left")
