@@ -70,17 +70,18 @@ def _forward(p: dict, x: np.ndarray, first: np.ndarray, size: np.ndarray) -> dic
 
 
 def fit(texts: list[str | None], y: np.ndarray, epochs: int = 15, width: int = 32, seed: int = 1) -> dict:
-    """Learn encoder, attention and score together from document labels."""
+    """Learn encoder, attention and score together from document labels. Without
+    any, all texts score 0.5 and ``learned`` is false."""
     x, owner = passages(texts)
     rng = np.random.default_rng(seed)
-    mean, spread = x.mean(axis=0), x.std(axis=0) + 1e-3
+    mean, spread = (x.mean(axis=0), x.std(axis=0) + 1e-3) if len(y) else (np.zeros(FEATURES), np.ones(FEATURES))
     x = (x - mean) / spread
 
     def start(*shape):
         return (rng.normal(size=shape) / np.sqrt(shape[0])).astype(np.float32)
 
     p = {"encode": start(FEATURES, width), "encode_bias": start(width) * 0, "attend": start(width, 16),
-         "gate": start(width, 16), "weigh": start(16), "out": start(width), "bias": np.zeros(1, np.float32)}
+         "gate": start(width, 16), "weigh": start(16), "out": start(width) * bool(len(y)), "bias": np.zeros(1, np.float32)}
     first = np.searchsorted(owner, np.arange(len(y)))
     size = np.diff(np.append(first, len(owner)))
     steps = Adam(p, 0.003)
@@ -102,7 +103,7 @@ def fit(texts: list[str | None], y: np.ndarray, epochs: int = 15, width: int = 3
                      "gate": f["h"].T @ dg, "weigh": (f["t"] * f["g"]).T @ draw, "out": f["z"].T @ d,
                      "bias": d.sum(keepdims=True)}
             steps.step({k: g + 1e-4 * p[k] for k, g in grads.items()})
-    return p | {"mean": mean, "spread": spread}
+    return p | {"mean": mean, "spread": spread, "learned": bool(len(y))}
 
 
 def score(model: dict, texts: list[str | None]) -> np.ndarray:

@@ -246,20 +246,21 @@ def _still_apart(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 yield np.minimum(node[at], node[ok]), np.maximum(node[at], node[ok])
 
     def compare(batches):
-        cell, rows, held = None, [], []
+        cell, rows, held, count = None, [], [], 0
 
-        def send(least: int):
-            if sum(len(a) for a, _ in held) > least:
-                found = np.unique(np.concatenate([np.stack(x, axis=1) for x in held]), axis=0)
-                held.clear()
-                yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+        def sent():
+            a, b = (np.concatenate(side) for side in zip(*held))
+            held.clear()
+            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
         def compared():
+            nonlocal count
             for found in pairs(cell, rows) if len(rows) > 1 else ():
                 held.append(found)
-                if len(held) % 100 == 0:
-                    yield from send(_PAIRS)
-            yield from send(_PAIRS)
+                count += len(found[0])
+                if count > _PAIRS:
+                    yield sent()
+                    count = 0
 
         for batch in batches:
             for sig, i, j, *row in zip(*(c.to_pylist() for c in batch.columns)):
@@ -268,7 +269,8 @@ def _still_apart(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                     cell, rows = (sig, i, j), []
                 rows.append(row)
         yield from compared()
-        yield from send(0)
+        if held:
+            yield sent()
 
     return (cells.select("signature", "i", "j", "node", "block", "component", "n", "brief")
             .repartition("signature", "i", "j").sortWithinPartitions("signature", "i", "j")

@@ -21,10 +21,13 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def small_side(df: DataFrame, rows: int = 2_000_000) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``rows`` rows, which are
-    counted; meant for narrow rows of a few dozen bytes."""
-    return F.broadcast(df) if df.count() <= rows else df
+def small_side(df: DataFrame, limit: int = 64 << 20) -> DataFrame:
+    """``df``, all of fixed-width columns, marked for broadcast if its counted rows
+    take at most ``limit`` bytes. Otherwise Spark chooses the join."""
+    def width(kind) -> int:
+        return 8 + sum(width(f.dataType) for f in kind) if isinstance(kind, StructType) else 8
+
+    return F.broadcast(df) if df.count() * (16 + width(df.schema)) <= limit else df
 
 
 def compressed(df: DataFrame, column: str = "text") -> DataFrame:
