@@ -8,7 +8,6 @@ from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tallyframe.functions.json import fields_as_text, with_string_fields, with_fields
 from tallyframe.functions.text import tokenize_space, tokenize_whitespace
