@@ -16,6 +16,7 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,10 @@ LENGTH, SHARD = 1024, 8192
 STRIDE = 2 * LENGTH + 1
 END = 50256
 ROUNDS = 6
+#: Tasks that write shards, at most; each writes a range of them.
+WRITERS = 20_000
+#: Sequences that serve as the dictionary when others are compressed.
+KNOWN = 64
 
 
 def permuted(numbers: np.ndarray, n: int, key: int) -> np.ndarray:
@@ -66,6 +71,10 @@ def _sequences(batches, encode):
         yield bytes(held) + end * (LENGTH - len(held) // 2), docs
 
 
+def _dictionary(known: bytes) -> zstandard.ZstdCompressionDict:
+    return zstandard.ZstdCompressionDict(known, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+
+
 def write_training_order(docs: DataFrame, folder: str, key: int, path: str | None = None) -> DataFrame:
     """Write all documents (``doc_id``, ``text``) into the new folder ``folder``,
     a subfolder ``shard=<number>`` with one file per shard, and return the index:
@@ -87,16 +96,26 @@ def write_training_order(docs: DataFrame, folder: str, key: int, path: str | Non
             nth += len(some)
 
     stored = materialise(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, "part long, nth long, ids binary, doc_ids array<long>"), "sequences")
+        cut, "part long, nth long, ids binary, doc_ids array<long>"), "sequences", compression="zstd")
     begins, total = {}, 0
     for part, size in sorted(stored.groupBy("part").count().collect()):
         begins[part], total = total, total + size
+    known = b"".join(row.ids for row in stored.select("ids").head(KNOWN))
 
     def place(part: pd.Series, nth: pd.Series) -> pd.Series:
         return pd.Series(permuted(part.map(begins).to_numpy(dtype=np.int64) + nth.to_numpy(), total, key))
 
+    def packed(ids: pd.Series) -> pd.Series:
+        return ids.map(zstandard.ZstdCompressor(level=3, dict_data=_dictionary(known)).compress)
+
+    def unpacked(ids: pd.Series) -> pd.Series:
+        return ids.map(zstandard.ZstdDecompressor(dict_data=_dictionary(known)).decompress)
+
     slot, shard = F.pandas_udf(place, "long")("part", "nth").alias("slot"), F.floor(F.col("slot") / SHARD).alias("shard")
-    (stored.select(slot, F.col("ids").cast("string").alias("value")).select(shard, "slot", "value")
-     .repartition(max(1, -(-total // SHARD)), "shard").sortWithinPartitions("shard", "slot").select("shard", "value")
-     .write.partitionBy("shard").text(folder))
+    shards = max(1, -(-total // SHARD))
+    writers = min(shards, WRITERS)
+    (stored.select(slot, F.pandas_udf(packed, "binary")("ids").alias("ids")).select(shard, "slot", "ids")
+     .repartitionById(writers, F.floor(F.col("shard") * writers / shards).cast("int"))
+     .select("shard", "slot", F.pandas_udf(unpacked, "binary")("ids").cast("string").alias("value"))
+     .sortWithinPartitions("shard", "slot").select("shard", "value").write.partitionBy("shard").text(folder))
     return stored.select(slot, "doc_ids").select("slot", shard, (F.col("slot") % SHARD * STRIDE).alias("position"), "doc_ids")

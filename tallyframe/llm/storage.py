@@ -11,13 +11,14 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from tallyframe.session import fresh_dir
 
 
-def materialise(df: DataFrame, name: str) -> DataFrame:
+def materialise(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` to a new folder under the shared work folder and read it
     back. This cuts the lineage, so a lost executor costs a re-read and not the
-    work before it, and gives Spark the table's true size for join planning."""
+    work before it, and gives Spark the table's true size for join planning.
+    ``compression`` is a codec of Parquet's, the session's by default."""
     spark = df.sparkSession
     path = fresh_dir(spark, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 

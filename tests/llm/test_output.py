@@ -80,6 +80,8 @@ def test_training_order_round_trip(spark, scratch, monkeypatch):
     assert set(places["doc_ids"].explode()) == set(range(31))
     long = places["slot"][[30 in ids for ids in places["doc_ids"]]].to_numpy()
     assert len(long) > 20 and (np.diff(long) > 1).any()  # a long text is spread over the order
+    assert ordering.write_training_order(docs.limit(0), f"{scratch}/none", 4).isEmpty()
+    assert not glob.glob(f"{scratch}/none/shard=*")
 
 
 PAGE = """<html><head><title>T</title><script>if (a < b) "</p>"</script></head><body><div id="header"><a href=/>Home</a></div>
