@@ -122,3 +122,15 @@ def column_counts(cells: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("row_keys"),
         F.sum("versions").cast("bigint").alias("versions"),
         F.count(F.when(F.col("value") == F.lit(""), F.lit(1))).alias("empty_values"))
+
+
+def column_count_changes(cells: DataFrame, updates: DataFrame) -> DataFrame:
+    """By how much a batch of writes changes the :func:`column_counts` of a table,
+    whose newest versions are ``cells``. A count of empty values can fall. Only
+    written cells are looked up."""
+    written = updates.select(*[F.col(c).alias(f"__{c}") for c in CELL]).distinct()
+    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in CELL]
+    changes = cell_changes(cells.join(written, same, "left_semi"), updates)
+    return changes.groupBy("family", "qualifier").agg(
+        F.count_if(F.col("change") == "added").alias("row_keys"), F.sum("writes").alias("versions"),
+        (F.count_if(F.col("new_value") == "") - F.count_if(F.col("old_value") == "")).alias("empty_values"))

@@ -13,8 +13,8 @@ from tallyframe.operators.ranking import top_k
 from tallyframe.plans.jobs import new_run
 from tallyframe.session import fresh_dir
 from tallyframe.sources.sinks import write_delimited
-from tallyframe.sources.tables import load_table
-from tallyframe.sources.text import job_lines, read_delimited
+from tallyframe.sources.tables import job_lines, load_table
+from tallyframe.sources.text import read_delimited
 
 
 def corpus_lines(spark: SparkSession, base: str) -> DataFrame:

@@ -14,8 +14,7 @@ from tallyframe.operators.fields import int_field, mod_bucket
 from tallyframe.operators.ranking import number_sorted, number_within_groups, sorted_materialised
 from tallyframe.plans.jobs import new_run
 from tallyframe.session import fresh_dir
-from tallyframe.sources.tables import load_table
-from tallyframe.sources.text import job_lines
+from tallyframe.sources.tables import job_lines, load_table
 
 
 def scored_lines(spark: SparkSession, base: str | None, files: str | None = None) -> DataFrame:

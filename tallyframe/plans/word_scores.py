@@ -12,7 +12,7 @@ from tallyframe.operators.fields import field, int_field
 from tallyframe.operators.ranking import top_k, top_k_distinct_scores
 from tallyframe.plans.jobs import new_run
 from tallyframe.sources.sinks import write_delimited
-from tallyframe.sources.text import job_lines
+from tallyframe.sources.tables import job_lines
 
 
 def scored_words(spark: SparkSession, base: str | None, files: str | None = None) -> DataFrame:

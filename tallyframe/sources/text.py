@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tallyframe.functions.json import fields_as_text, with_fields
-from tallyframe.sources.tables import load_table
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -30,12 +29,6 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         "path", (F.col("__before") + F.col("__at") - F.col("__first") + 1).alias("line_no"), "line")
 
 
-def job_lines(spark: SparkSession, base: str | None, name: str, files: str | None = None) -> DataFrame:
-    """The ``line`` column a job works on: of the text files in ``files`` if
-    given, else of the table ``name`` in the folder ``base``."""
-    return read_lines(spark, files) if files else load_table(spark, base, name).select("line")
-
-
 def split_fields(line: Column, names: list[str], sep: str = "\t") -> list[Column]:
     """Positional fields of ``line`` split at every ``sep``: an empty or
     missing field is NULL and fields past ``names`` are dropped. No quoting

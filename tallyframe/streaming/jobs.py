@@ -21,13 +21,13 @@ from tallyframe.operators.ranking import top_k_per_group
 from tallyframe.operators.records import keyword_counts
 from tallyframe.operators.sessions import joined_sessions, session_parts
 from tallyframe.plans import feed
-from tallyframe.plans.cells import CELLS_PUT_JOB_SQL
+from tallyframe.plans.cells import CELLS_COLUMN_COUNTS_SQL, CELLS_PUT_JOB_SQL
 from tallyframe.plans.corpus import WORD_COUNT_JOB_SQL
 from tallyframe.plans.feed import KEYWORD_MOOD_JOB_SQL
 from tallyframe.plans.search_log import DISTINCT_LOG_ROWS_SQL, TOP_QUERIES_PER_HOUR_SQL, USER_SESSIONS_SQL, _log_time_sql
 from tallyframe.session import fresh_dir
 from tallyframe.sources.tables import load_table
-from tallyframe.streaming.sinks import BatchLog, RunningCounts, RunningTable, run_available, stream_table
+from tallyframe.streaming.sinks import FoldedLog, RunningCounts, RunningTable, run_available, stream_table
 from tallyframe.tables import SnapshotTable
 
 
@@ -147,7 +147,7 @@ def stream_keyword_mood_counts(spark: SparkSession, base: str, state_dir: str |
     JSON objects go to ``<state>/quarantine``."""
     state = _state(spark, state_dir, "stream_keyword_mood_counts")
     counts = RunningCounts(spark, f"{state}/counts", LABEL)
-    quarantine = BatchLog(spark, f"{state}/quarantine")
+    quarantine = FoldedLog(spark, f"{state}/quarantine")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = _parsed(batch)
@@ -167,8 +167,8 @@ def stream_feed_records(spark: SparkSession, base: str, state_dir: str | None =
     """Arriving feed lines as record rows, each line at most once; lines that
     are not JSON objects go to ``<state>/quarantine``."""
     state = _state(spark, state_dir, "stream_feed_records")
-    records = BatchLog(spark, f"{state}/records")
-    quarantine = BatchLog(spark, f"{state}/quarantine")
+    records = FoldedLog(spark, f"{state}/records")
+    quarantine = FoldedLog(spark, f"{state}/quarantine")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = _parsed(batch)
@@ -227,6 +227,43 @@ def stream_cells_upsert(spark: SparkSession, base: str, state_dir: str | None =
     return table.read()
 
 
+def _column_counts(spark: SparkSession, state: str) -> RunningTable:
+    names = ["row_keys", "versions", "empty_values"]
+    schema = StructType([*(StructField(c, StringType()) for c in ("family", "qualifier")),
+                         *(StructField(c, LongType()) for c in names)])
+    return RunningTable(spark, f"{state}/column-counts", schema, lambda rows: rows.groupBy("family", "qualifier").agg(
+        *(F.sum(c).alias(c) for c in names)))
+
+
+def current_column_counts(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The counts that :func:`stream_cells_column_counts` has in ``state_dir`` after
+    its last batch."""
+    return _column_counts(spark, state_dir.rstrip("/")).read()
+
+
+def stream_cells_column_counts(spark: SparkSession, base: str, state_dir: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per column of the cell table: rows having it, versions, and rows whose newest
+    value is empty, kept current as writes arrive. A batch looks up the cells that it
+    writes and stores by how much each count rises or falls; nothing is counted
+    again. The change is stored before the cells and only once for each batch, so a
+    replayed batch can't be compared with a table that holds it already."""
+    state = _state(spark, state_dir, "stream_cells_column_counts")
+    table, counts = _cells(spark, state), _column_counts(spark, state)
+    stored = load_table(spark, base, "cell_versions").select(*cl.COLUMNS)
+    table.start(cl.newest_versions(stored))
+    counts.start(cl.column_counts(stored))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        writes = batch.select(*cl.COLUMNS)
+        if not counts.has(batch_id):
+            counts.add(cl.column_count_changes(table.read(), writes), batch_id)
+        table.add(cl.newest_versions(writes), batch_id)
+
+    run_available(stream_table(spark, base, "cell_updates", max_files_per_trigger), handle, f"{state}/checkpoint")
+    return counts.read()
+
+
 def _sessions(spark: SparkSession, state: str) -> RunningTable:
     return RunningTable(spark, f"{state}/sessions", SESSIONS, lambda parts: joined_sessions(parts, "username"))
 
@@ -258,6 +295,8 @@ STREAM_KEYWORD_MOOD_COUNTS_SQL = KEYWORD_MOOD_JOB_SQL
 STREAM_TOP_QUERIES_PER_HOUR_SQL = TOP_QUERIES_PER_HOUR_SQL
 STREAM_LOG_DEDUP_SQL = DISTINCT_LOG_ROWS_SQL
 STREAM_CELLS_UPSERT_SQL = CELLS_PUT_JOB_SQL
+STREAM_CELLS_COLUMN_COUNTS_SQL = CELLS_COLUMN_COUNTS_SQL.replace(
+    "FROM cell_versions", "FROM (SELECT * FROM cell_versions UNION ALL SELECT * FROM cell_updates)")
 STREAM_USER_SESSIONS_SQL = f"""
 SELECT username, session_start AS first_time, session_end AS last_time, searches AS n FROM ({USER_SESSIONS_SQL})
 """

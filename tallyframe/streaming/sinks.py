@@ -65,6 +65,42 @@ class BatchLog:
         return self.spark.read.schema(schema).parquet(*paths)
 
 
+class FoldedLog(BatchLog):
+    """A growing table of the rows of all batches. The folders of every ``fold``
+    batches are copied into one, ``fold`` of those into one again, and so on. So
+    a read opens few folders however many batches there were, and a row is copied
+    once for each level."""
+
+    def __init__(self, spark: SparkSession, path: str, fold: int = 16):
+        super().__init__(spark, path)
+        self.fold = fold
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        super().write(df, batch_id)
+        size = self.fold
+        while (batch_id + 1) % size == 0:
+            first = batch_id + 1 - size
+            rows = self.spark.read.schema(df.schema).parquet(*self.committed(after=first - 1))
+            rows.write.parquet(fs.new_attempt(f"{self.path}/batches={first}-{batch_id}"))
+            size *= self.fold
+
+    def committed(self, after: int = -1) -> list[str]:
+        """One committed attempt of each of the largest runs of batches later than
+        ``after``."""
+        spans = [(i, i, f"batch={i}") for i in self.batches()]
+        for name in fs.list_names(self.spark, self.path):
+            if name.startswith("batches="):
+                first, last = map(int, name.removeprefix("batches=").split("-"))
+                spans.append((first, last, name))
+        found = []
+        for first, last, name in sorted(spans, key=lambda span: (span[0], -span[1])):
+            attempt = fs.committed_attempt(self.spark, f"{self.path}/{name}") if first > after else None
+            if attempt:
+                found.append(attempt)
+                after = last
+        return found
+
+
 class RunningTable:
     """A table that every batch adds rows to and ``merge`` reduces to its current
     state; merging twice must change nothing. A batch stores its own rows only,
@@ -88,6 +124,10 @@ class RunningTable:
         if (batch_id + 1) % self.merge_every == 0:
             self.merged.write(self.read(), batch_id)
 
+    def has(self, batch_id: int) -> bool:
+        """Whether the rows of a batch are stored."""
+        return fs.committed_attempt(self.added.spark, f"{self.added.path}/batch={batch_id}") is not None
+
     def paths(self) -> list[str]:
         for last in reversed(self.merged.batches()):
             whole = fs.committed_attempt(self.merged.spark, f"{self.merged.path}/batch={last}")

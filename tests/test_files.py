@@ -7,7 +7,8 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from tallyframe.plans import corpus, feed, ledger, word_scores
+from tallyframe.__main__ import main
+from tallyframe.plans import cells, corpus, feed, ledger, search_log, word_scores
 from tallyframe.plans.cells import cells_apply_batches, cells_put_job
 from tallyframe.session import local_path
 from tallyframe.sources.sinks import run_folder, write_delimited, write_mod_partitioned, write_run
@@ -154,7 +155,6 @@ def test_cells_apply_batches_resumes(spark, data_root, scratch):
 
 
 def test_log_validation_writes_both_tables(spark, data_root, scratch):
-    from tallyframe.plans import search_log
     base = f"{data_root}/odd"
     out = os.path.join(scratch, "validation")
     bad = search_log.log_field_validation(spark, base, out)
@@ -184,7 +184,6 @@ def test_date_quarantine_lists_invalid_text(spark, data_root, scratch):
 
 def test_first_ten_join_rows_are_a_sub_multiset(spark, data_root):
     from collections import Counter
-    from tallyframe.plans import search_log
     base = f"{data_root}/odd"
     ten = Counter(tuple(r) for r in search_log.log_join_left_first10(spark, base).collect())
     full = Counter(tuple(r) for r in search_log.log_join_left(spark, base).collect())
@@ -192,7 +191,7 @@ def test_first_ten_join_rows_are_a_sub_multiset(spark, data_root):
 
 
 def test_report_job_writes_every_relation(spark, data_root, scratch):
-    from tallyframe.plans import report, search_log
+    from tallyframe.plans import report
     base = f"{data_root}/sf0.001"
     out = os.path.join(scratch, "report")
     rows = {r.relation: r for r in report.search_log_report_job(spark, base, out=out).collect()}
@@ -231,8 +230,28 @@ def test_jobs_from_text_files_to_run_folders(spark, scratch):
     assert text_lines(f"{runs}/buckets/20240506-070809/bucket=7") == ["y|s|-3|n"]
 
 
+def test_jobs_of_several_tables_from_text_files(spark, scratch):
+    # Made-up log lines and cells for this test.
+    texts = {"log": "A\t260302000001\tred shoes\nA\t260302000009\t\nB\t260302000002\thats\textra\n",
+             "log2": "A\t260302000003\tblue\n", "cells": "r\tn\t1\t5\t0\t\nr\tn\t2\t5\t1\tv\n"}
+    for name, text in texts.items():
+        with gzip.open(os.path.join(scratch, f"{name}.gz"), "wt") as fh:
+            fh.write(text)
+    logs = {"search_log": f"{scratch}/log.gz", "search_log2": f"{scratch}/log2.gz", "cell_versions": f"{scratch}/cells.gz"}
+    assert {tuple(r) for r in search_log.clean_queries(spark, logs).collect()} == {
+        ("A", "260302000001", "red shoes"), ("B", "260302000002", "hats")}
+    assert search_log.log_join_inner(spark, logs).count() == 2
+    assert {tuple(r) for r in cells.cells_column_counts(spark, logs).collect()} == {("n", "1", 1, 1, 1), ("n", "2", 1, 1, 0)}
+    with pytest.raises(ValueError, match="cell_updates"):
+        cells.cells_put_job(spark, logs)
+    given = [arg for table in ("search_log", "search_log2") for arg in ("--files", f"{table}={logs[table]}")]
+    assert main(["log_join_left", *given, "--out", f"{scratch}/joined"]) == 0
+    assert spark.read.parquet(f"{scratch}/joined").count() == 3
+    with pytest.raises(SystemExit):
+        main(["word_count_job", "--files", "a.txt", "--files", "b.txt"])
+
+
 def test_catalog_and_command_line(spark, data_root, scratch, capsys):
-    from tallyframe.__main__ import main
     from tallyframe.plans.catalog import jobs
     names = jobs()
     assert {"word_count_then_top_k", "log_join_full", "stream_log_dedup", "user_sessions", "cells_put_job"} <= set(names)

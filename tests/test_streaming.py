@@ -6,11 +6,11 @@ import shutil
 
 import pytest
 
-from tallyframe.operators.cells import newest_versions
+from tallyframe.operators.cells import column_count_changes, column_counts, newest_versions
 from tallyframe.plans import cells, corpus, feed, search_log
 from tallyframe.streaming import jobs
 from tallyframe.streaming.log_import import import_search_log, rejected_searches
-from tallyframe.streaming.sinks import RunningCounts, RunningTable
+from tallyframe.streaming.sinks import FoldedLog, RunningCounts, RunningTable
 from tests.helpers import assert_same_rows, rows_of_spark
 
 
@@ -85,6 +85,47 @@ def test_cells_upsert_stream_equals_put(spark, data_root, scratch):
     assert_same_rows(rows_of_spark(final), rows_of_spark(expected))
 
 
+def test_column_counts_stay_right_after_a_stop(spark, data_root, scratch, monkeypatch):
+    source, base, state = f"{data_root}/odd", os.path.join(scratch, "arrivals"), os.path.join(scratch, "state")
+    files = split_table(spark, source, "cell_updates", scratch, parts=3)
+    arrive(files[:1], base, "cell_updates")
+    shutil.copy(f"{source}/cell_versions.parquet", os.path.join(base, "cell_versions.parquet"))
+    add = RunningTable.add
+
+    def stopped(self, rows, batch_id):
+        add(self, rows, batch_id)
+        if self.added.path.endswith("cells/added"):
+            raise RuntimeError("stopped before the batch was committed")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(RunningTable, "add", stopped)
+        with pytest.raises(Exception, match="stopped before"):
+            jobs.stream_cells_column_counts(spark, base, state_dir=state)
+    jobs.stream_cells_column_counts(spark, base, state_dir=state)
+    arrive(files[1:], base, "cell_updates")
+    jobs.stream_cells_column_counts(spark, base, state_dir=state, max_files_per_trigger=1)
+    both = cells.cell_versions(spark, source).unionByName(cells.cell_updates(spark, source))
+    assert_same_rows(rows_of_spark(jobs.current_column_counts(spark, state)), rows_of_spark(column_counts(both)))
+
+
+def test_column_counts_fall_when_an_empty_value_is_replaced(spark):
+    def rows(*writes):
+        return spark.createDataFrame([(key, None, "q", ts, ts, v) for key, ts, v in writes], jobs.CELLS)
+
+    changes = column_count_changes(rows(("a", 5, ""), ("b", 5, "x"), ("c", 5, "")),
+                                   rows(("a", 6, "y"), ("b", 4, ""), ("c", 7, ""), ("d", 1, "z"), ("d", 1, "z")))
+    assert [tuple(r) for r in changes.collect()] == [(None, "q", 1, 5, -1)]
+
+
+def test_records_of_many_batches_lie_in_few_folders(spark, scratch):
+    log = FoldedLog(spark, f"{scratch}/log", fold=2)
+    for batch_id in (0, 1, 1, 2, 3, 4, 5, 6):
+        log.write(spark.createDataFrame([(batch_id,)], "n int").coalesce(1), batch_id)
+    names = [path.split("/")[-2] for path in log.committed()]
+    assert names == ["batches=0-3", "batches=4-5", "batch=6"]
+    assert sorted(r.n for r in log.read(spark.createDataFrame([], "n int").schema).collect()) == list(range(7))
+
+
 def test_replayed_batch_is_not_counted_twice(spark, scratch):
     counts = RunningCounts(spark, scratch, jobs.WORD, merge_every=2)
     df = spark.createDataFrame([("a", 2)], "word string, n bigint")
