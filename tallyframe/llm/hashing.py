@@ -11,6 +11,8 @@ from __future__ import annotations
 import numpy as np
 
 _SLICE = 1 << 20
+#: Bytes of text that numpy works on at once.
+PIECE = 1 << 19
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -108,29 +110,47 @@ def byte_runs(raw: bytes, length: int) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0, dtype=np.uint64)
 
 
-def joined(texts: list[bytes], gap: np.ndarray, size: int = 1 << 19):
-    """Texts side by side in buffers of about ``size`` bytes, so numpy works on
-    many short texts at once. Yields ``(buffer, starts, which)``: where each
-    piece starts and the text it belongs to. A longer text is cut between words
-    into pieces of its own."""
-    held, which, total = [], [], 0
+def _pieces(raw: bytes, gap: np.ndarray, every: int, again: int):
+    """``(begin, end, more)`` of pieces of about ``PIECE`` bytes, see ``joined``."""
+    at, more = 0, True
+    while more:
+        end, keep, size = len(raw), 0, PIECE
+        while at + size < len(raw) and keep <= 0:
+            end = at + size
+            while end < len(raw) and not gap[raw[end]]:
+                end += 1
+            start = word_bounds(np.frombuffer(raw, dtype=np.uint8, count=end - at, offset=at), gap)[0]
+            keep, size = (len(start) - again) // every * every, 2 * size
+        more = keep > 0 and end < len(raw)
+        if more:
+            start = np.append(start, end - at + 1)
+            yield at, at + int(start[keep + again]) - 1, True  # the line end put behind it stands for the gap
+            at += int(start[keep])
+        else:
+            yield at, len(raw), False
+
+
+def joined(texts: list[bytes], gap: np.ndarray, every: int = 1, again: int = 0):
+    """Texts side by side in buffers of about ``PIECE`` bytes, so numpy works on
+    many short texts at once. Yields ``(buffer, starts, which, more)``: where each
+    piece starts, the text it belongs to, and whether that text goes on. A longer
+    text is cut between words into pieces of its own. Each but the last adds a
+    multiple of ``every`` words, and the next one repeats its last ``again`` words."""
+    held, which, goes_on, total = [], [], [], 0
 
     def out():
         starts = np.cumsum([0] + [len(p) + 1 for p in held])[:-1]
-        return np.frombuffer(b"\n".join(held) + b"\n", dtype=np.uint8), starts, np.array(which)
+        return np.frombuffer(b"\n".join(held) + b"\n", dtype=np.uint8), starts, np.array(which), np.array(goes_on)
 
     for i, raw in enumerate(texts):
-        at = 0
-        while at < len(raw) or at == 0:
-            end = min(at + size, len(raw))
-            while end < len(raw) and not gap[raw[end]]:
-                end += 1
-            if held and total + end - at > size:
+        for begin, end, more in _pieces(raw, gap, every, again):
+            if held and total + end - begin > PIECE:
                 yield out()
-                held, which, total = [], [], 0
-            held.append(raw[at:end])
+                held, which, goes_on, total = [], [], [], 0
+            held.append(raw[begin:end])
             which.append(i)
-            total, at = total + end - at + 1, max(end, 1)
+            goes_on.append(more)
+            total += end - begin + 1
     if held:
         yield out()
 

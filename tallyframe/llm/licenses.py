@@ -80,7 +80,7 @@ def _terms(texts: list[str | None], whole: list[bool]):
     """Yields ``(term, unit, which)``: a class per word, the unit (a line, or a
     whole text) it belongs to, and each unit's text."""
     raw = [(t or "").lower().encode("utf-8", "surrogatepass") for t in texts]
-    for data, starts, which in joined(raw, _GAP):
+    for data, starts, which, _ in joined(raw, _GAP):
         start, end = word_bounds(data, _GAP)
         if len(start):
             doc = np.searchsorted(starts, start, side="right") - 1

@@ -34,7 +34,7 @@ def passages(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     without words has one row of zeros."""
     raw = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
     rows, owner = [], []
-    for data, starts, which in joined(raw, WHITE_SPACE):
+    for data, starts, which, _ in joined(raw, WHITE_SPACE, every=PASSAGE):
         start, end = word_bounds(data, WHITE_SPACE)
         doc = np.searchsorted(starts, start, side="right") - 1
         nth = np.arange(len(start)) - np.searchsorted(doc, doc)

@@ -33,17 +33,20 @@ _PAD = max(WIDTHS) - 1
 def word_rows(texts: list[str | None]):
     """Yields ``(rows, begins, which)``: per word the table rows of its parts,
     where each text begins, and its index. Row 0 is a blank that pads each text,
-    so no filter sees two texts at once. Filters don't reach over the cuts in
-    texts of more than half a megabyte."""
+    so no filter sees two texts at once. Long texts come in pieces. Where a text
+    goes on, filters at the last words would see the blank; these words come again
+    in its next piece, and here they go to an index beyond the texts."""
     raw = [(t or "").lower().encode("utf-8", "surrogatepass") for t in texts]
-    for data, starts, which in joined(raw, _GAP):
+    for data, starts, which, more in joined(raw, _GAP, again=_PAD):
         start, end = word_bounds(data, _GAP)
         parts = (word_parts(data, start, end, PREFIXES) % np.uint64(BUCKETS - 1) + np.uint64(1)).astype(np.int32)
         begins = np.searchsorted(start, starts) + (_PAD + 1) * np.arange(len(starts))
         rows = np.zeros((len(start) + (_PAD + 1) * len(starts), parts.shape[1]), dtype=np.int32)
         doc = np.searchsorted(starts, start, side="right") - 1
         rows[np.arange(len(start)) + (_PAD + 1) * doc] = parts
-        yield rows, begins, which
+        last = np.append(begins[1:], len(rows))[more] - (_PAD + 1) - _PAD
+        order = np.argsort(np.append(begins, last), kind="stable")
+        yield rows, np.append(begins, last)[order], np.append(which, np.full(len(last), len(texts)))[order]
 
 
 def _responses(p: dict, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,11 +74,11 @@ def fit(texts: list[str | None], y: np.ndarray, steps: int = 1000, seed: int = 1
         seen[name][at] += grad * grad
         p[name][at] -= rate * grad / np.sqrt(seen[name][at])
 
-    held: list[list[np.ndarray]] = [[] for _ in texts]
+    held: list[list[np.ndarray]] = [[] for _ in range(len(texts) + 1)]
     for rows, begins, which in word_rows(texts):
         for i, part in zip(which, np.split(rows, begins[1:])):
             held[i].append(part)
-    known = [np.concatenate(parts) for parts in held]
+    known = [np.concatenate(parts) for parts in held[:-1]]
     toxic, clean = np.flatnonzero(y == 1), np.flatnonzero(y != 1)
     for _ in range(steps if len(toxic) and len(clean) else 0):
         chosen = np.concatenate([rng.choice(toxic, 24), rng.choice(clean, 40)])
@@ -111,10 +114,10 @@ def fit(texts: list[str | None], y: np.ndarray, steps: int = 1000, seed: int = 1
 
 def score(model: dict, texts: list[str | None]) -> np.ndarray:
     """Scores from 0 to 1, higher for more toxic texts."""
-    top = np.full((len(texts), sum(WIDTHS.values())), -np.inf, dtype=np.float32)
+    top = np.full((len(texts) + 1, sum(WIDTHS.values())), -np.inf, dtype=np.float32)
     for rows, begins, which in word_rows(texts):
         np.maximum.at(top, which, np.maximum.reduceat(_responses(model, rows)[0], begins, axis=0))
-    return sigmoid(np.maximum(top + model["level"], 0) @ model["out"] + model["bias"]).astype(float)
+    return sigmoid(np.maximum(top[:-1] + model["level"], 0) @ model["out"] + model["bias"]).astype(float)
 
 
 def calibrated(scores: np.ndarray, y: np.ndarray, langs: np.ndarray) -> dict[str, float]:

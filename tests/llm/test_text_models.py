@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from tallyframe.llm import quality, toxicity
+from tallyframe.llm import hashing, quality, toxicity
 
 ODD = [None, "", " \n\t", "x", "é" * 50, "word " * 20_000]
 
@@ -45,6 +45,25 @@ def test_unseen_forms_of_a_toxic_stem_are_found():
     assert ((odd >= 0) & (odd <= 1)).all() and odd[0] == odd[1] == odd[2]
 
 
+def test_it_does_not_matter_where_long_texts_are_cut(monkeypatch):
+    rng = np.random.default_rng(2)
+    texts, y = made_up(rng, 40, lambda rng, text: " ".join(text).upper())
+    texts += [" " * 900 + "one", "x" * 700, "y" * 700 + " a b " + "z" * 300 + " c", "", " \n" * 400, None]
+    toxic = toxicity.fit(texts[:40], y, steps=50)
+    whole = toxicity.score(toxic, texts), quality.passages(texts)
+    rows = [np.concatenate([r for r, *_ in toxicity.word_rows([t])]) for t in texts[:40]]
+    for size in (64, 500, 1111):
+        monkeypatch.setattr(hashing, "PIECE", size)
+        assert np.allclose(toxicity.score(toxic, texts), whole[0], atol=1e-6)
+        features, owner = quality.passages(texts)
+        assert (owner == whole[1][1]).all()
+        assert np.allclose(features[:, -2:], whole[1][0][:, -2:])  # words of each passage and their length
+        for text, want in zip(texts, rows):
+            parts = [part for r, begins, which in toxicity.word_rows([text])
+                     for part, i in zip(np.split(r, begins[1:]), which) if i == 0]
+            assert (np.concatenate(parts) == want).all()
+
+
 def test_thresholds_by_language():
     scores, y = np.array([0.1, 0.2, 0.7, 0.8, 0.3, 0.9]), np.array([0, 0, 0, 1, 0, 0])
     langs = np.array(["en", "en", "en", "en", "fr", None], dtype=object)
