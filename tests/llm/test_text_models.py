@@ -82,3 +82,40 @@ def test_learning_from_tables(spark):
     assert all((r.score > 0.5) == (r.doc_id % 2 == 1) for r in rows if r.doc_id is not None)
     model, thresholds = toxicity.learn(docs.limit(0), labels, F.lit(True))
     assert toxicity.with_toxicity(docs, model, thresholds).count() == 81
+
+
+def test_toxicity_is_learned_from_every_labelled_document(spark, monkeypatch):
+    def improve(p, seen, texts, y, steps, seed):
+        p["bias"] += len(texts)
+        seen["bias"] += 1
+
+    monkeypatch.setattr(toxicity, "_improve", improve)
+    monkeypatch.setattr(toxicity, "ROUNDS", 1)
+    docs = spark.range(9000).selectExpr("id AS doc_id", "'made up' AS text", "'en' AS lang")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 100 = 0) AS toxic")
+    model, _ = toxicity.learn(docs, labels, F.lit(True), share=10_000)
+    assert 7900 < model["bias"][0] < 8300  # all but the tenth that calibrates
+
+
+def test_learners_share_what_they_learned(spark):
+    def insult(rng, text):  # "grumzak" stands for an insult and is made up
+        return " ".join([*text, "grumzak"])
+
+    texts, y = made_up(np.random.default_rng(3), 600, insult)
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(v)) for i, v in enumerate(y[:500])], "doc_id long, toxic int")
+    model, _ = toxicity.learn(docs, labels, F.lit(True), share=150)
+    assert ((toxicity.score(model, texts[500:]) >= 0.5) == (y[500:] == 1)).mean() > 0.95
+
+
+def test_toxicity_does_not_depend_on_the_next_text():
+    rng = np.random.default_rng(4)
+    texts, y = made_up(rng, 40, lambda rng, text: " ".join(text).upper())
+    model = toxicity.fit(texts, y, steps=50)
+    alone = np.concatenate([toxicity.score(model, [t]) for t in texts + ODD])
+    assert np.allclose(toxicity.score(model, texts + ODD), alone, atol=1e-6)
+
+
+def test_every_text_has_its_turn():
+    turns = toxicity._turns(np.random.default_rng(0), np.arange(90), 3, 40)
+    assert turns.shape == (3, 40) and set(turns.ravel()) == set(range(90))
