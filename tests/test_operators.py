@@ -73,6 +73,19 @@ def test_salts_follow_the_share_of_a_key(spark):
     assert salts == {"half": 50, "small": 2}
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "right", "full"])
+def test_keys_with_many_matches_are_split(spark, how):
+    left_rows = [("few", i) for i in range(20)] + [(str(i), i) for i in range(480)]
+    right_rows = [("few", i) for i in range(100)] + [("other", 1), (None, 2)]
+    left = spark.createDataFrame(left_rows, "l_k string, l_v int")
+    right = spark.createDataFrame(right_rows, "r_k string, r_v int")
+    assert rel.hot_keys(left, "l_k", 8).count() == 0
+    assert [tuple(r) for r in rel.hot_keys(left, "l_k", 8, right, "r_k").collect()] == [("few", 7)]
+    plain = Counter(tuple(r) for r in rel.join_on_key(left, right, "l_k", "r_k", how).collect())
+    joined = rel.join_on_key(left, right, "l_k", "r_k", how, parts=8)
+    assert Counter(tuple(r) for r in joined.collect()) == plain
+
+
 def test_right_join_rows(spark):
     left, right = join_inputs(spark)
     rows = Counter(tuple(r) for r in rel.join_on_key(left, right, "l_k", "r_k", "right").collect())
